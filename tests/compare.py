@@ -1,0 +1,83 @@
+"""Helpers for tests: run SQL on DuckDB over the same Parquet tables and compare results."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ("users", "sessions", "flights", "hotels")
+
+
+def test_data_dir() -> str:
+    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(base_dir, t + '.parquet')}')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
+    a, b = _norm(a), _norm(b)
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(_norm(v)) if not isinstance(_norm(v), (int, float)) else f"{float(_norm(v)):.6f}") for v in row)
+
+
+def diff_rows(spark_rows: list[tuple], sql_rows: list[tuple], key_index: list[int] | None = None, limit: int = 5) -> list[str]:
+    """Differences between two row sets, matched by key columns (all columns when no key)."""
+    problems = []
+    if len(spark_rows) != len(sql_rows):
+        problems.append(f"row count {len(spark_rows)} != {len(sql_rows)}")
+    if key_index:
+        def key(r):
+            return tuple(_norm(r[i]) for i in key_index)
+        a = {key(r): r for r in spark_rows}
+        b = {key(r): r for r in sql_rows}
+        for k in list(b)[:]:
+            if k not in a:
+                problems.append(f"missing key {k}")
+            elif not all(_close(x, y) for x, y in zip(a[k], b[k])):
+                problems.append(f"key {k}: {a[k]} != {b[k]}")
+            if len(problems) > limit:
+                break
+        for k in a:
+            if k not in b:
+                problems.append(f"extra key {k}")
+                break
+    else:
+        a = sorted(spark_rows, key=_sort_key)
+        b = sorted(sql_rows, key=_sort_key)
+        for x, y in zip(a, b):
+            if not all(_close(p, q) for p, q in zip(x, y)):
+                problems.append(f"{x} != {y}")
+                if len(problems) > limit:
+                    break
+    return problems

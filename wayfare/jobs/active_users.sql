@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for active_users.
+SELECT user_id, num_sessions FROM active

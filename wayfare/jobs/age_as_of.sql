@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for age_as_of.
+SELECT user_id, age FROM user_age

@@ -1,0 +1,4 @@
+-- Final step of the reference formulation for assign_segments.
+SELECT user_id, segment, business_score, family_score, luxury_score, deal_hunter_score,
+       young_explorer_score
+FROM segments

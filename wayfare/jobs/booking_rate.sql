@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for booking_rate.
+SELECT user_id, booking_rate FROM user_features

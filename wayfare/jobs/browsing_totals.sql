@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for browsing_totals.
+SELECT user_id, total_sessions, total_page_clicks, total_session_minutes FROM user_level

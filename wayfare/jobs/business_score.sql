@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for business_score.
+SELECT user_id, business_score FROM scores

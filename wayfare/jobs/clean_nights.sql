@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for clean_nights.
+SELECT trip_id, nights_cleaned FROM stay_nights

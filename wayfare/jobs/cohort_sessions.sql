@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for cohort_sessions.
+SELECT session_id, user_id, trip_id, session_start, num_sessions FROM cohort

@@ -1,0 +1,4 @@
+-- Final step of the reference formulation for combined_booking.
+SELECT session_id,
+       CASE WHEN cancellation = FALSE AND flight_booked AND hotel_booked THEN 1 ELSE 0 END AS has_combined_booking
+FROM s

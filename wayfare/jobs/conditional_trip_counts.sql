@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for conditional_trip_counts.
+SELECT user_id, weekday_trips, discount_bookings FROM user_level

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for deal_hunter_score.
+SELECT user_id, deal_hunter_score FROM scores

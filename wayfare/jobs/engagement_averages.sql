@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for engagement_averages.
+SELECT user_id, avg_page_clicks_per_session, avg_session_duration FROM user_features

@@ -1,0 +1,5 @@
+-- Final step of the reference formulation for export_summary_csv.
+SELECT segment, user_count, avg_flight_cost, avg_hotel_cost, avg_discount_rate, avg_success_rate,
+       avg_weekday_rate, avg_booking_rate, recommended_action
+FROM report
+ORDER BY user_count DESC, segment

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for family_score.
+SELECT user_id, family_score FROM scores

@@ -1,0 +1,7 @@
+-- Final step of the reference formulation for flight_cost_per_person.
+SELECT s.session_id,
+       CASE WHEN s.cancellation = FALSE AND f.seats > 0
+            THEN CAST(f.base_fare_usd * COALESCE(1 - s.flight_discount_amount, 1) AS DOUBLE) / f.seats END
+           AS flight_cost_per_person
+FROM s LEFT JOIN flights f ON s.trip_id = f.trip_id
+WHERE s.trip_id IS NOT NULL

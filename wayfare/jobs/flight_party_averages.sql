@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for flight_party_averages.
+SELECT user_id, avg_seats_per_flight, avg_bags_per_flight FROM user_features

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for frequent_flyer.
+SELECT user_id, is_frequent_flyer FROM user_features

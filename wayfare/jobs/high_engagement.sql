@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for high_engagement.
+SELECT user_id, is_high_engagement FROM normalized

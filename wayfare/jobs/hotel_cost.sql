@@ -1,0 +1,7 @@
+-- Final step of the reference formulation for hotel_cost.
+SELECT s.session_id,
+       CASE WHEN s.cancellation = FALSE
+            THEN CAST(h.hotel_per_room_usd * h.rooms * n.nights_cleaned * COALESCE(1 - s.hotel_discount_amount, 1) AS DOUBLE) END
+           AS hotel_cost
+FROM s LEFT JOIN hotels h ON s.trip_id = h.trip_id LEFT JOIN stay_nights n ON s.trip_id = n.trip_id
+WHERE s.trip_id IS NOT NULL

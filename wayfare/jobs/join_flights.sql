@@ -1,0 +1,4 @@
+-- Final step of the reference formulation for join_flights.
+SELECT s.session_id, s.trip_id, f.origin_airport, f.destination_airport, f.seats, f.departure_time,
+       f.return_time, f.checked_bags, f.destination_airport_lat, f.destination_airport_lon, f.base_fare_usd
+FROM s LEFT JOIN flights f ON s.trip_id = f.trip_id

@@ -1,0 +1,3 @@
+-- Final step of the reference formulation for join_hotels.
+SELECT s.session_id, s.trip_id, h.nights, h.rooms, h.check_in_time, h.check_out_time, h.hotel_per_room_usd
+FROM s LEFT JOIN hotels h ON s.trip_id = h.trip_id

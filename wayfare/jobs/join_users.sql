@@ -1,0 +1,4 @@
+-- Final step of the reference formulation for join_users.
+SELECT s.session_id, s.user_id, u.birthdate, u.married, u.has_children, u.home_airport,
+       u.home_airport_lat, u.home_airport_lon, u.sign_up_date
+FROM s LEFT JOIN users u ON s.user_id = u.user_id

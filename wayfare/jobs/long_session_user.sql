@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for long_session_user.
+SELECT user_id, is_long_session_user FROM normalized

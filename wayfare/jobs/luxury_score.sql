@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for luxury_score.
+SELECT user_id, luxury_score FROM scores

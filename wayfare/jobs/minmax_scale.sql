@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for minmax_scale.
+SELECT user_id, bags_per_flight_norm, seats_per_flight_norm, flight_cost_norm, hotel_cost_norm FROM normalized

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for new_customer.
+SELECT user_id, is_new_customer FROM user_features

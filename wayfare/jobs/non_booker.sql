@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for non_booker.
+SELECT user_id, is_non_booker FROM normalized

@@ -1,0 +1,4 @@
+-- Final step of the reference formulation for population_thresholds.
+SELECT ff_threshold, clicks_p90, duration_p90, duration_p10, nights_p90, nights_p10,
+       bags_min, bags_max, seats_min, seats_max, flight_cost_min, flight_cost_max, hotel_cost_min, hotel_cost_max
+FROM population

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for product_bookings.
+SELECT user_id, flight_bookings, hotel_bookings, combined_bookings FROM user_level

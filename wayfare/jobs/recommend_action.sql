@@ -1,0 +1,3 @@
+-- Final step of the reference formulation for recommend_action.
+SELECT s.user_id, s.segment, r.recommended_action
+FROM segments s JOIN report r ON s.segment = r.segment

@@ -1,0 +1,37 @@
+"""Plain-SQL formulations of the jobs (DuckDB dialect), used as independent checks.
+
+``segmentation_steps.sql`` states the segmentation step by step as common table expressions;
+``<job>.sql`` holds the final SELECT of each job. ``reference_sql`` joins the two and fills in
+the period parameters.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+from wayfare.config import DEFAULT_CONFIG, SegmentationConfig
+
+STEPS_FILE = "segmentation_steps.sql"
+
+
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text()
+
+
+def available() -> list[str]:
+    """Names of the jobs that have a SQL formulation."""
+    return sorted(
+        p.name[: -len(".sql")]
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql") and p.name != STEPS_FILE
+    )
+
+
+def reference_sql(name: str, config: SegmentationConfig = DEFAULT_CONFIG) -> str:
+    """Complete SQL statement for job ``name`` over tables named users, sessions, flights, hotels."""
+    steps = _read(STEPS_FILE).format(
+        cutoff=config.cutoff.isoformat(sep=" "),
+        min_sessions=int(config.min_sessions),
+        as_of=config.age_as_of.isoformat(),
+    )
+    return steps + "\n" + _read(f"{name}.sql")

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for scan_users.
+SELECT * FROM users

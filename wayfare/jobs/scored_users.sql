@@ -1,0 +1,5 @@
+-- Final step of the reference formulation for scored_users.
+SELECT user_id, is_non_booker, bags_per_flight_norm, seats_per_flight_norm, flight_cost_norm,
+       hotel_cost_norm, is_high_engagement, is_long_session_user, is_short_session_user, is_long_stay_traveler,
+       is_short_stay_traveler, business_score, family_score, luxury_score, deal_hunter_score, young_explorer_score
+FROM scores

@@ -1,0 +1,4 @@
+-- Final step of the reference formulation for segment_profiles.
+SELECT user_id, segment, avg_flight_cost_per_trip, avg_hotel_cost_per_trip, discount_usage_rate,
+       booking_success_rate, weekday_travel_rate, booking_rate
+FROM segments

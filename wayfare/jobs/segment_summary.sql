@@ -1,0 +1,4 @@
+-- Final step of the reference formulation for segment_summary.
+SELECT segment, user_count, avg_flight_cost, avg_hotel_cost, avg_discount_rate, avg_success_rate,
+       avg_weekday_rate, avg_booking_rate
+FROM summary

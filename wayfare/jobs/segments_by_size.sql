@@ -1,0 +1,5 @@
+-- Final step of the reference formulation for segments_by_size.
+SELECT segment, CAST(row_number() OVER (ORDER BY user_count DESC, segment) AS INTEGER) AS position,
+       user_count, recommended_action
+FROM report
+ORDER BY position

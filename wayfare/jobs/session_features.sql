@@ -1,0 +1,5 @@
+-- Final step of the reference formulation for session_features.
+SELECT session_id, user_id, trip_id, num_sessions, nights_cleaned, trip_was_cancelled,
+       minutes_in_session, is_weekday_trip, age, travel_distance_km, flight_cost_per_person,
+       has_combined_booking, hotel_cost
+FROM session_level

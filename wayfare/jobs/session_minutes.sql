@@ -1,0 +1,4 @@
+-- Final step of the reference formulation for session_minutes.
+SELECT session_id,
+       CAST(date_diff('microsecond', session_start, session_end) AS DOUBLE) / 60000000.0::DOUBLE AS minutes_in_session
+FROM s

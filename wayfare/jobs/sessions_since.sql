@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for sessions_since.
+SELECT session_id, user_id, session_start FROM since

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for short_session_user.
+SELECT user_id, is_short_session_user FROM normalized

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for short_stay_traveler.
+SELECT user_id, is_short_stay_traveler FROM normalized

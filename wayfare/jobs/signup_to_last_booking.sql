@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for signup_to_last_booking.
+SELECT user_id, days_since_signup_to_last_booking FROM user_level

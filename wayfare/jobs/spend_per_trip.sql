@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for spend_per_trip.
+SELECT user_id, avg_hotel_cost_per_trip, avg_flight_cost_per_trip FROM user_features

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for spend_totals.
+SELECT user_id, total_hotel_cost, total_flight_cost FROM user_level

@@ -1,0 +1,32 @@
+-- Final step of the reference formulation for travel_data_checks.
+SELECT 'repeated_session_rows' AS "check", 'sessions' AS tbl,
+       (SELECT COUNT(*) - COUNT(DISTINCT session_id) FROM sessions) AS bad_rows
+UNION ALL
+SELECT 'session_without_user', 'sessions', (SELECT COUNT(*) FROM s WHERE user_id IS NULL)
+UNION ALL
+SELECT 'session_unknown_user', 'sessions',
+       (SELECT COUNT(*) FROM s WHERE user_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = s.user_id))
+UNION ALL
+SELECT 'session_ends_before_start', 'sessions', (SELECT COUNT(*) FROM s WHERE session_end < session_start)
+UNION ALL
+SELECT 'trip_without_product', 'sessions',
+       (SELECT COUNT(DISTINCT trip_id) FROM s WHERE trip_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM flights f WHERE f.trip_id = s.trip_id)
+          AND NOT EXISTS (SELECT 1 FROM hotels h WHERE h.trip_id = s.trip_id))
+UNION ALL
+SELECT 'flight_zero_seats', 'flights', (SELECT COUNT(*) FROM flights WHERE seats = 0)
+UNION ALL
+SELECT 'flight_one_way', 'flights', (SELECT COUNT(*) FROM flights WHERE return_time IS NULL)
+UNION ALL
+SELECT 'stay_negative_nights', 'hotels', (SELECT COUNT(*) FROM hotels WHERE nights < 0)
+UNION ALL
+SELECT 'stay_null_nights', 'hotels', (SELECT COUNT(*) FROM hotels WHERE nights IS NULL)
+UNION ALL
+SELECT 'stay_checkout_before_checkin', 'hotels', (SELECT COUNT(*) FROM hotels WHERE check_out_time < check_in_time)
+UNION ALL
+SELECT 'duplicate_user_id', 'users', (SELECT COUNT(*) - COUNT(DISTINCT user_id) FROM users)
+UNION ALL
+SELECT 'duplicate_flight_trip', 'flights', (SELECT COUNT(*) - COUNT(DISTINCT trip_id) FROM flights)
+UNION ALL
+SELECT 'duplicate_hotel_trip', 'hotels', (SELECT COUNT(*) - COUNT(DISTINCT trip_id) FROM hotels)

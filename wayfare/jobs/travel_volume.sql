@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for travel_volume.
+SELECT user_id, total_seats, total_bags, total_rooms, total_nights, total_travel_distance FROM user_level

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for trip_cancelled.
+SELECT session_id, trip_id, trip_was_cancelled FROM es

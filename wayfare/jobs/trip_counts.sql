@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for trip_counts.
+SELECT user_id, total_bookings, successful_bookings FROM user_level

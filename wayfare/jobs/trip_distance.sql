@@ -1,0 +1,12 @@
+-- Final step of the reference formulation for trip_distance.
+SELECT session_id,
+       CASE WHEN cancellation = FALSE THEN 2 * 6371.0::DOUBLE * asin(sqrt(CASE WHEN hv > 1 THEN 1.0::DOUBLE ELSE hv END)) END
+           AS travel_distance_km
+FROM (
+    SELECT s.session_id, s.cancellation,
+           pow(sin(radians(f.destination_airport_lat - u.home_airport_lat) / 2), 2)
+           + cos(radians(u.home_airport_lat)) * cos(radians(f.destination_airport_lat))
+             * pow(sin(radians(f.destination_airport_lon - u.home_airport_lon) / 2), 2) AS hv
+    FROM s LEFT JOIN users u ON s.user_id = u.user_id LEFT JOIN flights f ON s.trip_id = f.trip_id
+    WHERE s.trip_id IS NOT NULL
+) t

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for trip_rates.
+SELECT user_id, weekday_travel_rate, booking_success_rate, discount_usage_rate FROM user_features

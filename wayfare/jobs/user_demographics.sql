@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for user_demographics.
+SELECT user_id, is_married, has_children, age FROM user_level

@@ -1,0 +1,6 @@
+-- Final step of the reference formulation for user_features.
+SELECT user_id, age, has_children, is_married, total_nights, is_working_age, is_new_customer,
+       total_sessions, avg_page_clicks_per_session, avg_session_duration, booking_rate, avg_seats_per_flight,
+       avg_bags_per_flight, weekday_travel_rate, booking_success_rate, discount_usage_rate,
+       avg_hotel_cost_per_trip, avg_flight_cost_per_trip, is_frequent_flyer
+FROM user_features

@@ -1,0 +1,6 @@
+-- Final step of the reference formulation for user_metrics.
+SELECT user_id, total_sessions, total_page_clicks, total_session_minutes, total_bookings,
+       successful_bookings, flight_bookings, hotel_bookings, total_seats, total_bags, total_rooms, total_nights,
+       weekday_trips, total_travel_distance, discount_bookings, total_hotel_cost, total_flight_cost,
+       combined_bookings, is_married, has_children, days_since_signup_to_last_booking, age
+FROM user_level

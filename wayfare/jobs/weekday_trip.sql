@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for weekday_trip.
+SELECT trip_id, is_weekday_trip FROM trip_weekday

@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for working_age.
+SELECT user_id, is_working_age FROM user_features

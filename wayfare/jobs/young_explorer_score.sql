@@ -1,0 +1,2 @@
+-- Final step of the reference formulation for young_explorer_score.
+SELECT user_id, young_explorer_score FROM scores
