@@ -1,0 +1,62 @@
+"""Every job with a SQL formulation returns the same rows as that SQL run on DuckDB."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from compare import diff_rows, duckdb_rows
+
+from wayfare.jobs import reference_sql, segmentation
+from wayfare.streaming import jobs as streams
+
+RENAMED = {"user_metrics": "user_metrics_job", "user_features": "user_features_job"}
+KEYED = ("session_id", "user_id", "trip_id", "segment", "check")
+
+
+def job(name):
+    if name.endswith("_stream"):
+        return getattr(streams, name)
+    return getattr(segmentation, RENAMED.get(name, name))
+
+
+def check_job(spark, base_dir, name):
+    df = job(name)(spark, base_dir)
+    rows = [tuple(r) for r in df.collect()]
+    cols, expected = duckdb_rows(base_dir, reference_sql.reference_sql(name))
+    assert df.columns == [c.lower() for c in cols]
+    key = [0] if df.columns[0] in KEYED else None
+    problems = diff_rows(rows, expected, key)
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+def test_matches_sql_smallest_scale(spark, data_dir, name):
+    check_job(spark, os.path.join(data_dir, "sf0.001"), name)
+
+
+ODD = [
+    "scan_sessions",
+    "travel_data_checks",
+    "session_features",
+    "user_metrics",
+    "user_features",
+    "population_thresholds",
+    "scored_users",
+    "assign_segments",
+    "segment_report",
+    "active_users_stream",
+]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_matches_sql_on_odd_rows(spark, data_dir, name):
+    """Tables with NULLs, repeated rows and repeated keys."""
+    check_job(spark, os.path.join(data_dir, "odd"), name)
+
+
+def test_report_ordered_largest_first(spark, data_dir):
+    rows = segmentation.segment_report(spark, os.path.join(data_dir, "sf0.01")).collect()
+    counts = [r.user_count for r in rows]
+    assert counts == sorted(counts, reverse=True)
+    assert len(rows) == 8

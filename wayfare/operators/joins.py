@@ -87,9 +87,12 @@ def lookup_join(
     staged = staged.withColumn(
         _SALT, F.when(F.col(key).isNull() | hot_match, salt).otherwise(F.lit(0))
     )
+    # The keyed side's salt is 0 on every row, but it is computed from the row (a hash modulo 1)
+    # rather than written as a literal: the optimizer turns an equality with a constant into a
+    # filter after the join, and the shuffle would then partition by the key alone.
     cold_side = keyed_cols.select(
         key,
-        F.lit(0).alias(_SALT),
+        F.pmod(F.xxhash64(F.col(key)), F.lit(1)).alias(_SALT),
         F.lit(True).alias(_COLD),
         *[F.col(c).alias(cold_name[c]) for c in columns],
     )

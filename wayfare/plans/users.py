@@ -72,7 +72,8 @@ FEATURE_COLUMNS = [
     "is_frequent_flyer",
 ]
 
-_NOT_CANCELLING = C.is_false("cancellation")
+def _not_cancelling():
+    return C.is_false("cancellation")
 
 
 def _session_counts() -> list:
@@ -81,8 +82,8 @@ def _session_counts() -> list:
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("page_clicks").alias("clicks"),
         F.sum(C.micros_between("session_start", "session_end")).alias("micros"),
-        F.count_if(F.col("flight_booked") & _NOT_CANCELLING).alias("flight_bk"),
-        F.count_if(F.col("hotel_booked") & _NOT_CANCELLING).alias("hotel_bk"),
+        F.count_if(F.col("flight_booked") & _not_cancelling()).alias("flight_bk"),
+        F.count_if(F.col("hotel_booked") & _not_cancelling()).alias("hotel_bk"),
         F.sum(C.combined_booking("flight_booked", "hotel_booked", "cancellation")).alias("combined"),
     ]
 
@@ -94,9 +95,9 @@ def user_trip_groups(since: DataFrame) -> DataFrame:
         .groupBy("user_id", "trip_id")
         .agg(
             *_session_counts(),
-            F.count_if(_NOT_CANCELLING).alias("n_kept"),
-            F.sum(F.when(_NOT_CANCELLING, C.discount_factor("flight_discount_amount"))).alias("flight_factor"),
-            F.sum(F.when(_NOT_CANCELLING, C.discount_factor("hotel_discount_amount"))).alias("hotel_factor"),
+            F.count_if(_not_cancelling()).alias("n_kept"),
+            F.sum(F.when(_not_cancelling(), C.discount_factor("flight_discount_amount"))).alias("flight_factor"),
+            F.sum(F.when(_not_cancelling(), C.discount_factor("hotel_discount_amount"))).alias("hotel_factor"),
             F.max(C.flag(F.col("flight_discount") | F.col("hotel_discount"))).alias("discount_any"),
             F.max(C.flag(F.col("cancellation") == F.lit(True))).alias("has_cancel"),
             F.max(F.to_date("session_start")).alias("last_date"),
