@@ -7,8 +7,9 @@ import io
 import os
 
 from wayfare.config import DEFAULT_CONFIG
-from wayfare.plans.users import user_metrics
 from wayfare.jobs import segmentation as jobs
+from wayfare.plans import cohort
+from wayfare.plans.users import user_metrics, user_trip_groups
 from wayfare.sources.tables import read_travel_tables
 
 
@@ -21,8 +22,9 @@ def plan_of(df) -> str:
 
 def test_user_metrics_plan(spark, data_dir):
     tables = read_travel_tables(spark, os.path.join(data_dir, "sf0.01"))
-    plan = plan_of(user_metrics(tables, DEFAULT_CONFIG))
-    assert "PushedFilters: [IsNotNull(session_start), GreaterThanOrEqual(session_start" in plan
+    groups = user_trip_groups(cohort.distinct_sessions_since(tables.sessions, DEFAULT_CONFIG))
+    assert "PushedFilters: [IsNotNull(session_start), GreaterThanOrEqual(session_start" in plan_of(groups)
+    plan = plan_of(user_metrics(tables, DEFAULT_CONFIG)) + plan_of(groups)
     for slow in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert slow not in plan
     # No window at all: cancellation flags and scaling use joins and one-row statistics instead.

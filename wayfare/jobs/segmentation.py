@@ -60,25 +60,32 @@ def travel_data_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- Session grain ---------------------------------------------------------------------------
 
 
-def _sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_sessions(read_table(spark, base_dir, "sessions"))
+def _sessions(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    sessions = read_table(spark, base_dir, "sessions")
+    return distinct_sessions(sessions.select(*columns) if columns else sessions)
+
+
+def _session_columns(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, base_dir, "sessions").select(*columns)
 
 
 def sessions_since(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct sessions starting at or after the cutoff."""
-    since = cohort_plan.distinct_sessions_since(read_table(spark, base_dir, "sessions"), CONFIG)
-    return since.select("session_id", "user_id", "session_start")
+    sessions = _session_columns(spark, base_dir, "session_id", "user_id", "session_start")
+    return cohort_plan.distinct_sessions_since(sessions, CONFIG)
 
 
 def active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """The active cohort: users with more than the minimum of sessions since the cutoff."""
-    since = cohort_plan.distinct_sessions_since(read_table(spark, base_dir, "sessions"), CONFIG)
+    sessions = _session_columns(spark, base_dir, "session_id", "user_id", "session_start")
+    since = cohort_plan.distinct_sessions_since(sessions, CONFIG)
     return cohort_plan.active_users(since, CONFIG)
 
 
 def cohort_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions of the active cohort with each user's session count."""
-    since = cohort_plan.distinct_sessions_since(read_table(spark, base_dir, "sessions"), CONFIG)
+    sessions = _session_columns(spark, base_dir, "session_id", "user_id", "trip_id", "session_start")
+    since = cohort_plan.distinct_sessions_since(sessions, CONFIG)
     active = cohort_plan.active_users(since, CONFIG)
     rows = cohort_plan.cohort_sessions(since, active, CONFIG)
     return rows.select("session_id", "user_id", "trip_id", "session_start", "num_sessions")
@@ -86,7 +93,7 @@ def cohort_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every session with its customer's demographics (NULL for unknown customers)."""
-    sessions = _sessions(spark, base_dir).select("session_id", "user_id")
+    sessions = _sessions(spark, base_dir, "session_id", "user_id")
     users = read_table(spark, base_dir, "users")
     cols = ["birthdate", "married", "has_children", "home_airport", "home_airport_lat", "home_airport_lon", "sign_up_date"]
     return lookup_join(
@@ -101,7 +108,7 @@ def join_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _join_trip_table(spark: SparkSession, base_dir: str, table: str, cols: list[str]) -> DataFrame:
-    sessions = _sessions(spark, base_dir).select("session_id", "trip_id")
+    sessions = _sessions(spark, base_dir, "session_id", "trip_id")
     keyed = read_table(spark, base_dir, table)
     return lookup_join(
         sessions,
@@ -151,7 +158,7 @@ def clean_nights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Length of every session in fractional minutes."""
-    return _sessions(spark, base_dir).select(
+    return _sessions(spark, base_dir, "session_id", "session_start", "session_end").select(
         "session_id", C.minutes_between("session_start", "session_end").alias("minutes_in_session")
     )
 
@@ -170,13 +177,13 @@ def age_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _trip_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _sessions(spark, base_dir).where(F.col("trip_id").isNotNull())
+def _trip_sessions(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return _sessions(spark, base_dir, *columns).where(F.col("trip_id").isNotNull())
 
 
 def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Great-circle distance from home airport to destination of each non-cancelling trip session."""
-    trips = _trip_sessions(spark, base_dir).select("session_id", "user_id", "trip_id", "cancellation")
+    trips = _trip_sessions(spark, base_dir, "session_id", "user_id", "trip_id", "cancellation")
     with_home = lookup_join(
         trips,
         read_table(spark, base_dir, "users"),
@@ -210,7 +217,7 @@ def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flight_cost_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
     """Discounted airfare per seat of each non-cancelling trip session."""
-    trips = _trip_sessions(spark, base_dir).select("session_id", "trip_id", "cancellation", "flight_discount_amount")
+    trips = _trip_sessions(spark, base_dir, "session_id", "trip_id", "cancellation", "flight_discount_amount")
     joined = lookup_join(
         trips,
         read_table(spark, base_dir, "flights"),
@@ -229,7 +236,7 @@ def flight_cost_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def combined_booking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions that booked a flight and a hotel together without cancelling."""
-    return _sessions(spark, base_dir).select(
+    return _sessions(spark, base_dir, "session_id", "flight_booked", "hotel_booked", "cancellation").select(
         "session_id",
         C.combined_booking("flight_booked", "hotel_booked", "cancellation").alias("has_combined_booking"),
     )
@@ -237,7 +244,7 @@ def combined_booking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hotel_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Discounted cost of the whole stay of each non-cancelling trip session."""
-    trips = _trip_sessions(spark, base_dir).select("session_id", "trip_id", "cancellation", "hotel_discount_amount")
+    trips = _trip_sessions(spark, base_dir, "session_id", "trip_id", "cancellation", "hotel_discount_amount")
     joined = lookup_join(
         trips,
         stay_features(read_table(spark, base_dir, "hotels")),

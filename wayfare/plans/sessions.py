@@ -52,7 +52,7 @@ def browsing_cancel_flag(sessions: DataFrame) -> DataFrame:
     )
 
 
-def with_trip_cancelled(sessions: DataFrame, trips: DataFrame) -> DataFrame:
+def with_trip_cancelled(sessions: DataFrame) -> DataFrame:
     """Add ``trip_was_cancelled`` given a trip table that carries ``trip_cancelled``."""
     flag_row = F.broadcast(browsing_cancel_flag(sessions))
     return sessions.crossJoin(flag_row).withColumn(
@@ -92,7 +92,7 @@ def enriched_cohort_sessions(tables: TravelTables, config: SegmentationConfig) -
         hot_keys=hot_keys_by_count(cohort_rows, "trip_id", config.hot_trip_sessions),
         spread_by=["session_id"],
     )
-    return with_trip_cancelled(with_trips, trips)
+    return with_trip_cancelled(with_trips)
 
 
 def session_features(tables: TravelTables, config: SegmentationConfig) -> DataFrame:
@@ -136,7 +136,8 @@ def trip_cancelled(tables: TravelTables, config: SegmentationConfig) -> DataFram
     Only the cohort's own cancelling sessions count, so a trip booked before the cutoff and
     cancelled after it is marked on the cancelling row alone.
     """
-    since = cohort_plan.distinct_sessions_since(tables.sessions, config)
+    sessions = tables.sessions.select("session_id", "user_id", "trip_id", "session_start", "cancellation")
+    since = cohort_plan.distinct_sessions_since(sessions, config)
     active = cohort_plan.active_users(since, config)
     cohort_rows = cohort_plan.cohort_sessions(since, active, config)
     cancelled = cancelled_trips(cohort_rows).withColumn("trip_cancelled", F.lit(1))
@@ -149,6 +150,6 @@ def trip_cancelled(tables: TravelTables, config: SegmentationConfig) -> DataFram
         hot_keys=hot_keys_by_count(cohort_rows, "trip_id", config.hot_trip_sessions),
         spread_by=["session_id"],
     )
-    return with_trip_cancelled(marked, cancelled).select(
+    return with_trip_cancelled(marked).select(
         "session_id", "trip_id", F.col("trip_was_cancelled").cast("int").alias("trip_was_cancelled")
     )

@@ -23,6 +23,7 @@ from wayfare.functions import columns as C
 from wayfare.operators.joins import hot_keys_by_count, lookup_join
 from wayfare.plans import cohort as cohort_plan
 from wayfare.plans.trips import TRIP_FEATURES, trip_table
+from wayfare.sources.sinks import write_table
 from wayfare.sources.tables import TravelTables
 
 METRIC_COLUMNS = [
@@ -89,9 +90,14 @@ def _session_counts() -> list:
 
 
 def user_trip_groups(since: DataFrame) -> DataFrame:
-    """One row per (user, trip) of distinct trip sessions, with what the user did on the trip."""
+    """One row per (user, trip) of distinct sessions; all browsing of a user is its NULL-trip row.
+
+    Every later step of the user totals starts from this one aggregate, so the sessions are read
+    and de-duplicated once. Partial aggregation keeps the heaviest account's browsing group to one
+    row per input partition in the shuffle.
+    """
     return (
-        since.where(F.col("user_id").isNotNull() & F.col("trip_id").isNotNull())
+        since.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "trip_id")
         .agg(
             *_session_counts(),
@@ -105,18 +111,18 @@ def user_trip_groups(since: DataFrame) -> DataFrame:
     )
 
 
-def browsing_groups(since: DataFrame) -> DataFrame:
-    """One row per user over the user's distinct sessions without a trip."""
+def active_from_groups(groups: DataFrame, config: SegmentationConfig) -> DataFrame:
+    """``user_id, num_sessions`` of the cohort, summed from the (user, trip) groups."""
     return (
-        since.where(F.col("user_id").isNotNull() & F.col("trip_id").isNull())
-        .groupBy("user_id")
-        .agg(*_session_counts())
+        groups.groupBy("user_id")
+        .agg(F.sum("n_rows").alias("num_sessions"))
+        .where(F.col("num_sessions") > config.min_sessions)
     )
 
 
 def cohort_cancelled_trips(groups: DataFrame, active: DataFrame, config: SegmentationConfig) -> DataFrame:
     """Trip ids cancelled by a session of an active user."""
-    cancelling = groups.where(F.col("has_cancel") == 1).select("user_id", "trip_id")
+    cancelling = groups.where(F.col("trip_id").isNotNull() & (F.col("has_cancel") == 1)).select("user_id", "trip_id")
     return (
         lookup_join(
             cancelling,
@@ -198,16 +204,19 @@ def user_totals(tables: TravelTables, config: SegmentationConfig, with_distance:
         ),
         config,
     )
-    active = cohort_plan.active_users(since, config)
-    groups = user_trip_groups(since)
-    trips = trip_table(tables.flights, tables.hotels, cohort_cancelled_trips(groups, active, config))
+    # Written once: the sessions are scanned and de-duplicated a single time, and the cohort, the
+    # cancellations, the trip join and the browsing totals all read this much smaller table.
+    groups = write_table(user_trip_groups(since), "user_trip_groups")
+    active = active_from_groups(groups, config)
+    trip_groups = groups.where(F.col("trip_id").isNotNull())
+    trips = trip_table(tables.flights, tables.hotels, cohort_cancelled_trips(trip_groups, active, config))
     enriched = lookup_join(
-        groups,
+        trip_groups,
         trips,
         "trip_id",
         [*TRIP_FEATURES, "trip_cancelled"],
         how="left",
-        hot_keys=hot_keys_by_count(groups, "trip_id", config.hot_trip_sessions),
+        hot_keys=hot_keys_by_count(trip_groups, "trip_id", config.hot_trip_sessions),
         spread_by=["user_id"],
     )
     if with_distance:
@@ -221,7 +230,7 @@ def user_totals(tables: TravelTables, config: SegmentationConfig, with_distance:
             spread_by=["trip_id"],
         )
     contributions = _trip_contributions(enriched, config, with_distance)
-    browsing = browsing_groups(since).select(
+    browsing = groups.where(F.col("trip_id").isNull()).select(
         "user_id",
         F.lit(None).cast("string").alias("trip_id"),
         "n_rows",

@@ -72,8 +72,9 @@ def distinct_sessions(sessions: DataFrame) -> DataFrame:
     """One row per ``session_id``.
 
     Rows sharing a ``session_id`` are repeated deliveries of the same session, identical in every
-    column, so any one of them stands for the session. The aggregate behind ``dropDuplicates``
-    combines copies map-side first, so even a session delivered millions of times ships at most
-    one row per input partition through the shuffle.
+    column, so distinct rows are distinct sessions. ``distinct`` runs as a hash aggregate on the
+    row, combining copies map-side before the shuffle, so even a session delivered millions of
+    times ships at most one row per input partition. Select the needed columns first: the
+    de-duplication then shuffles only those.
     """
-    return sessions.dropDuplicates(["session_id"])
+    return sessions.distinct()
