@@ -59,3 +59,14 @@ def test_hot_and_null_rows_spread_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_frequent_keys_bounded_and_complete(spark):
+    from wayfare.operators.joins import frequent_keys
+
+    # 20,000 distinct rare keys plus two keys holding a third and a tenth of the rows.
+    rows = [(i,) for i in range(20_000)] + [(-1,)] * 12_000 + [(-2,)] * 3_600
+    fact = spark.createDataFrame(rows, "k long").repartition(8)
+    keys = {r.k for r in frequent_keys(fact, "k", 1e-3).collect()}
+    assert {-1, -2} <= keys
+    assert len(keys) <= 1000

@@ -100,6 +100,9 @@ class SegmentationConfig:
     hot_user_sessions: int = 1_000_000
     # Rows per join key above which a trip is treated the same way.
     hot_trip_sessions: int = 100_000
+    # Share of all rows above which a key of a raw session scan is joined by broadcast; at most
+    # 1 / hot_key_share keys qualify (the smallest share frequent-item counting accepts is 1e-4).
+    hot_key_share: float = 1e-4
     # Exact percentiles select among at most this many candidate values per threshold.
     percentile_candidates: int = 200_000
     # Rank accuracy of percentile_approx in the approximate variant (error <= 1 / accuracy).

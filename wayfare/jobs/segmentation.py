@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfare.config import DEFAULT_CONFIG, SegmentationConfig
 from wayfare.functions import columns as C
-from wayfare.operators.joins import hot_keys_by_count, lookup_join
+from wayfare.operators.joins import frequent_keys, lookup_join
 from wayfare.plans import checks, report, scoring
 from wayfare.plans import cohort as cohort_plan
 from wayfare.plans import sessions as session_plan
@@ -65,6 +65,11 @@ def _sessions(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return distinct_sessions(sessions.select(*columns) if columns else sessions)
 
 
+def _hot(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
+    """Keys of the raw session table holding more than ``hot_key_share`` of its rows."""
+    return frequent_keys(read_table(spark, base_dir, "sessions"), key, CONFIG.hot_key_share)
+
+
 def _session_columns(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, base_dir, "sessions").select(*columns)
 
@@ -102,7 +107,7 @@ def join_users(spark: SparkSession, base_dir: str) -> DataFrame:
         "user_id",
         cols,
         how="left",
-        hot_keys=hot_keys_by_count(sessions, "user_id", CONFIG.hot_user_sessions),
+        hot_keys=_hot(spark, base_dir, "user_id"),
         spread_by=["session_id"],
     )
 
@@ -116,7 +121,7 @@ def _join_trip_table(spark: SparkSession, base_dir: str, table: str, cols: list[
         "trip_id",
         cols,
         how="left",
-        hot_keys=hot_keys_by_count(sessions, "trip_id", CONFIG.hot_trip_sessions),
+        hot_keys=_hot(spark, base_dir, "trip_id"),
         spread_by=["session_id"],
     )
 
@@ -189,7 +194,7 @@ def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "users"),
         "user_id",
         ["home_airport_lat", "home_airport_lon"],
-        hot_keys=hot_keys_by_count(trips, "user_id", CONFIG.hot_user_sessions),
+        hot_keys=_hot(spark, base_dir, "user_id"),
         spread_by=["session_id"],
     )
     with_dest = lookup_join(
@@ -197,7 +202,7 @@ def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "flights"),
         "trip_id",
         ["destination_airport_lat", "destination_airport_lon"],
-        hot_keys=hot_keys_by_count(trips, "trip_id", CONFIG.hot_trip_sessions),
+        hot_keys=_hot(spark, base_dir, "trip_id"),
         spread_by=["session_id"],
     )
     return with_dest.select(
@@ -223,7 +228,7 @@ def flight_cost_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "flights"),
         "trip_id",
         ["seats", "base_fare_usd"],
-        hot_keys=hot_keys_by_count(trips, "trip_id", CONFIG.hot_trip_sessions),
+        hot_keys=_hot(spark, base_dir, "trip_id"),
         spread_by=["session_id"],
     )
     return joined.select(
@@ -250,7 +255,7 @@ def hotel_cost(spark: SparkSession, base_dir: str) -> DataFrame:
         stay_features(read_table(spark, base_dir, "hotels")),
         "trip_id",
         ["rooms", "hotel_per_room_usd", "nights_cleaned"],
-        hot_keys=hot_keys_by_count(trips, "trip_id", CONFIG.hot_trip_sessions),
+        hot_keys=_hot(spark, base_dir, "trip_id"),
         spread_by=["session_id"],
     )
     return joined.select(

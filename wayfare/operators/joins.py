@@ -44,6 +44,18 @@ def hot_keys_by_count(fact: DataFrame, key: str, threshold: int) -> DataFrame:
     )
 
 
+def frequent_keys(fact: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys that may hold more than ``share`` of the rows of ``fact``.
+
+    One pass with ``freqItems`` (frequent-element counting with at most ``1 / share`` counters per
+    task): every key above the share is found, some lighter keys may be included, and there are
+    never more than ``1 / share`` of them, whatever the size of ``fact``. No key is shuffled.
+    """
+    items = fact.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()[0]
+    schema = fact.select(key).schema
+    return fact.sparkSession.createDataFrame([(k,) for k in items if k is not None], schema)
+
+
 def lookup_join(
     fact: DataFrame,
     keyed: DataFrame,

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wayfare.config import SegmentationConfig
 from wayfare.functions import columns as C
-from wayfare.operators.joins import hot_keys_by_count, lookup_join
+from wayfare.operators.joins import lookup_join
 from wayfare.plans import cohort as cohort_plan
 from wayfare.plans.trips import TRIP_FEATURES, trip_table
+from wayfare.plans.users import active_from_groups, cohort_cancelled_trips, user_trip_groups
+from wayfare.sources.sinks import write_table
 from wayfare.sources.tables import TravelTables
 
 USER_FEATURES = ["birthdate", "married", "has_children", "home_airport_lat", "home_airport_lon", "sign_up_date"]
@@ -31,47 +33,57 @@ SESSION_FEATURE_COLUMNS = [
 ]
 
 
-def cancelled_trips(sessions: DataFrame) -> DataFrame:
-    """Distinct non-NULL trip ids cancelled by any of ``sessions``."""
-    return (
-        sessions.where(F.col("trip_id").isNotNull() & (F.col("cancellation") == F.lit(True)))
-        .select("trip_id")
-        .distinct()
-    )
+def cohort_trip_facts(since: DataFrame, config: SegmentationConfig) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Small tables about the cohort, all read from one written (user, trip) aggregate.
 
-
-def browsing_cancel_flag(sessions: DataFrame) -> DataFrame:
-    """One row: 1 when any session without a trip has ``cancellation`` true, else 0.
-
-    Sessions with a NULL ``trip_id`` form a single group for the cancellation flag. Computing the
-    flag as a one-row aggregate replaces a window over that group, which would put every browsing
-    session in one task.
+    Returns the active users (``user_id, num_sessions``), the trips a cohort session cancels
+    (``trip_id, trip_cancelled``), the trips with more than ``hot_trip_sessions`` sessions, and a
+    one-row flag: 1 when a cohort session without a trip has ``cancellation`` true. The
+    session-grain rows are then joined once per key and never recomputed for these facts.
     """
-    return sessions.where(F.col("trip_id").isNull()).agg(
-        F.coalesce(F.max(C.flag(F.col("cancellation") == F.lit(True))), F.lit(0)).alias("null_trip_cancelled")
+    groups = write_table(user_trip_groups(since), "user_trip_groups")
+    active = active_from_groups(groups, config)
+    trip_groups = groups.where(F.col("trip_id").isNotNull())
+    cancelled = cohort_cancelled_trips(trip_groups, active, config).withColumn("trip_cancelled", F.lit(1))
+    hot_trips = (
+        trip_groups.groupBy("trip_id")
+        .agg(F.sum("n_rows").alias("n"))
+        .where(F.col("n") > config.hot_trip_sessions)
+        .select("trip_id")
     )
+    # Sessions without a trip form one group for the cancellation flag; a one-row aggregate
+    # replaces a window over that group, which would hold most sessions in one task.
+    null_flag = (
+        groups.where(F.col("trip_id").isNull())
+        .join(active.select("user_id"), "user_id", "left_semi")
+        .agg(F.coalesce(F.max("has_cancel"), F.lit(0)).alias("null_trip_cancelled"))
+    )
+    return active, cancelled, hot_trips, null_flag
 
 
-def with_trip_cancelled(sessions: DataFrame) -> DataFrame:
-    """Add ``trip_was_cancelled`` given a trip table that carries ``trip_cancelled``."""
-    flag_row = F.broadcast(browsing_cancel_flag(sessions))
-    return sessions.crossJoin(flag_row).withColumn(
-        "trip_was_cancelled",
-        F.when(F.col("trip_id").isNull(), F.col("null_trip_cancelled")).otherwise(
-            F.coalesce(F.col("trip_cancelled"), F.lit(0))
-        ),
-    ).drop("null_trip_cancelled")
+def with_trip_cancelled(sessions: DataFrame, null_flag: DataFrame) -> DataFrame:
+    """Add ``trip_was_cancelled`` to rows that carry ``trip_cancelled`` from the trip join."""
+    return (
+        sessions.crossJoin(F.broadcast(null_flag))
+        .withColumn(
+            "trip_was_cancelled",
+            F.when(F.col("trip_id").isNull(), F.col("null_trip_cancelled")).otherwise(
+                F.coalesce(F.col("trip_cancelled"), F.lit(0))
+            ),
+        )
+        .drop("null_trip_cancelled")
+    )
 
 
 def enriched_cohort_sessions(tables: TravelTables, config: SegmentationConfig) -> DataFrame:
     """Cohort sessions joined to their user and trip, with all raw columns still present.
 
-    The fact rows shuffle twice: once on ``user_id`` for the cohort and the user's attributes
+    The session rows shuffle twice: once on ``user_id`` for the cohort and the user's attributes
     (merged into one keyed table), once on ``trip_id`` for the flight, stay and cancellation
     (merged likewise). Heavy users and trips take the broadcast side of ``lookup_join``.
     """
     since = cohort_plan.distinct_sessions_since(tables.sessions, config)
-    active = cohort_plan.active_users(since, config)
+    active, cancelled, hot_trips, null_flag = cohort_trip_facts(since, config)
     people = active.join(tables.users.select("user_id", *USER_FEATURES), "user_id", "left")
     cohort_rows = lookup_join(
         since,
@@ -82,17 +94,16 @@ def enriched_cohort_sessions(tables: TravelTables, config: SegmentationConfig) -
         hot_keys=cohort_plan.hot_users(active, config),
         spread_by=["session_id"],
     )
-    trips = trip_table(tables.flights, tables.hotels, cancelled_trips(cohort_rows))
     with_trips = lookup_join(
         cohort_rows,
-        trips,
+        trip_table(tables.flights, tables.hotels, cancelled),
         "trip_id",
         [*TRIP_FEATURES, "trip_cancelled"],
         how="left",
-        hot_keys=hot_keys_by_count(cohort_rows, "trip_id", config.hot_trip_sessions),
+        hot_keys=hot_trips,
         spread_by=["session_id"],
     )
-    return with_trip_cancelled(with_trips)
+    return with_trip_cancelled(with_trips, null_flag)
 
 
 def session_features(tables: TravelTables, config: SegmentationConfig) -> DataFrame:
@@ -136,20 +147,18 @@ def trip_cancelled(tables: TravelTables, config: SegmentationConfig) -> DataFram
     Only the cohort's own cancelling sessions count, so a trip booked before the cutoff and
     cancelled after it is marked on the cancelling row alone.
     """
-    sessions = tables.sessions.select("session_id", "user_id", "trip_id", "session_start", "cancellation")
-    since = cohort_plan.distinct_sessions_since(sessions, config)
-    active = cohort_plan.active_users(since, config)
-    cohort_rows = cohort_plan.cohort_sessions(since, active, config)
-    cancelled = cancelled_trips(cohort_rows).withColumn("trip_cancelled", F.lit(1))
+    since = cohort_plan.distinct_sessions_since(tables.sessions, config)
+    active, cancelled, hot_trips, null_flag = cohort_trip_facts(since, config)
+    cohort_rows = cohort_plan.cohort_sessions(since.select("session_id", "user_id", "trip_id"), active, config)
     marked = lookup_join(
         cohort_rows,
         cancelled,
         "trip_id",
         ["trip_cancelled"],
         how="left",
-        hot_keys=hot_keys_by_count(cohort_rows, "trip_id", config.hot_trip_sessions),
+        hot_keys=hot_trips,
         spread_by=["session_id"],
     )
-    return with_trip_cancelled(marked).select(
+    return with_trip_cancelled(marked, null_flag).select(
         "session_id", "trip_id", F.col("trip_was_cancelled").cast("int").alias("trip_was_cancelled")
     )
