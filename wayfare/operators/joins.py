@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 _SALT = "__salt"
 _HOT = "__hot_match"
@@ -52,8 +53,10 @@ def frequent_keys(fact: DataFrame, key: str, share: float) -> DataFrame:
     never more than ``1 / share`` of them, whatever the size of ``fact``. No key is shuffled.
     """
     items = fact.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()[0]
-    schema = fact.select(key).schema
-    return fact.sparkSession.createDataFrame([(k,) for k in items if k is not None], schema)
+    dtype = fact.schema[key].dataType
+    # The keys become literals of a one-row relation, so the plan needs no Python-side scan.
+    keys = F.array(*[F.lit(k) for k in items if k is not None]).cast(ArrayType(dtype))
+    return fact.sparkSession.range(1).select(F.explode(keys).alias(key))
 
 
 def lookup_join(

@@ -88,11 +88,21 @@ def population_thresholds(features: DataFrame, config: SegmentationConfig) -> Da
 
     ``features`` should be a written table: the statistics take a few passes over it.
     """
-    spark: SparkSession = features.sparkSession
     ranges = features.agg(*_range_aggregates()).first().asDict()
     values = exact_percentiles(features, percentile_requests(config), config.percentile_candidates)
     values.update(ranges)
-    return spark.createDataFrame([tuple(values[c] for c in THRESHOLD_COLUMNS)], THRESHOLD_SCHEMA)
+    return one_row(features.sparkSession, values)
+
+
+def one_row(spark: SparkSession, values: dict[str, float | None]) -> DataFrame:
+    """The statistics row as literals of a JVM-side one-row relation.
+
+    A row built from a Python list would be scanned from an RDD by Python workers on every task
+    of its broadcast; literals keep the row inside the query plan.
+    """
+    return spark.range(1).select(
+        *[F.lit(values[c]).cast(field.dataType).alias(c) for c, field in zip(THRESHOLD_COLUMNS, THRESHOLD_SCHEMA)]
+    )
 
 
 def approx_population_thresholds(features: DataFrame, config: SegmentationConfig) -> DataFrame:
