@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
+from pyspark.sql import functions as F
 from travel_fixtures import daily_sessions, user, write_tables
 
 from wayfare.jobs import segmentation as jobs
@@ -44,6 +46,32 @@ def test_segment_report_stream_equals_batch(spark, data_dir):
     assert [r[:2] for r in stream] == [r[:2] for r in batch]
 
 
+def test_segment_report_stream_resumes_over_split_and_repeated_files(spark, data_dir, scratch):
+    """Sessions split over files, one file delivered twice, the stream stopped and resumed."""
+    folder = os.path.join(data_dir, "sf0.001")
+    sessions = spark.read.parquet(os.path.join(folder, "sessions.parquet"))
+    part = F.pmod(F.xxhash64("session_id"), F.lit(3))
+    incoming = os.path.join(scratch, "incoming")
+    for i in range(3):
+        sessions.where(part == i).coalesce(1).write.parquet(os.path.join(incoming, f"sessions-{i}.parquet"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    files = os.path.join(incoming, "sessions*.parquet")
+    streams.run_segment_report_stream(spark, files, folder, out, ckpt, max_files_per_trigger=1)
+    sessions.where(part == 1).coalesce(1).write.parquet(os.path.join(incoming, "sessions-again.parquet"))
+    streams.run_segment_report_stream(spark, files, folder, out, ckpt, max_files_per_trigger=1)
+
+    got = {r.segment: r for r in streams.read_current(spark, out, schemas.REPORT).collect()}
+    want = {r.segment: r for r in jobs.segment_report(spark, folder).collect()}
+    assert set(got) == set(want)
+    for segment, row in want.items():
+        for name, value in row.asDict().items():
+            other = got[segment][name]
+            if isinstance(value, float):
+                assert math.isclose(value, other, rel_tol=1e-12), (segment, name)
+            else:
+                assert value == other, (segment, name)
+
+
 def test_session_features_stream_updates_earlier_rows(spark, scratch):
     """A cancelling session arriving later changes the booking row already written."""
     static = write_tables(spark, os.path.join(scratch, "static"), users=[user(1)])

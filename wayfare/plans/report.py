@@ -68,14 +68,16 @@ def segment_users(
     config: SegmentationConfig,
     approximate: bool = False,
     with_distance: bool = False,
+    groups: DataFrame | None = None,
 ) -> Segmentation:
     """Run the segmentation up to one label per cohort user.
 
     With ``approximate`` the six percentile thresholds come from bounded sketches
     (``percentile_approx``) instead of exact selection; labels may then differ for users within
-    the sketch's rank error of a threshold.
+    the sketch's rank error of a threshold. ``groups`` is an already materialised
+    ``user_trip_groups`` table (see ``user_totals``).
     """
-    metrics, features = user_feature_tables(tables, config, approximate, with_distance)
+    metrics, features = user_feature_tables(tables, config, approximate, with_distance, groups)
     thresholds, scored = score_cohort(features, config, approximate)
     labelled = write_table(scoring.assign_segments(scored, config), "segment_labels")
     return Segmentation(metrics, features, thresholds, labelled)
@@ -86,9 +88,10 @@ def user_feature_tables(
     config: SegmentationConfig,
     approximate: bool = False,
     with_distance: bool = False,
+    groups: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Written user totals and user features (features carry ``flight_bookings`` at the end)."""
-    metrics = write_table(user_metrics(tables, config, with_distance=with_distance), "user_metrics")
+    metrics = write_table(user_metrics(tables, config, with_distance=with_distance, groups=groups), "user_metrics")
     if approximate:
         req = population.frequent_flyer_request(config)
         ff = approx_percentiles(metrics, [req], config.approx_accuracy).first()[req.name]
@@ -140,12 +143,18 @@ def segment_report_rows(summary: DataFrame) -> DataFrame:
     )
 
 
-def segment_report(tables: TravelTables, config: SegmentationConfig, approximate: bool = False) -> DataFrame:
+def segment_report(
+    tables: TravelTables,
+    config: SegmentationConfig,
+    approximate: bool = False,
+    groups: DataFrame | None = None,
+) -> DataFrame:
     """One row per non-empty segment: size, spend and booking means, recommended perk.
 
     The summary is written as a table; the returned rows read it back, largest segment first.
+    With ``groups`` (a materialised ``user_trip_groups``) the raw sessions are not read.
     """
-    seg = segment_users(tables, config, approximate=approximate)
+    seg = segment_users(tables, config, approximate=approximate, groups=groups)
     summary = write_table(segment_summary(segment_profiles(seg.labelled)), "segment_summary")
     return segment_report_rows(summary)
 

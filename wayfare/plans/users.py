@@ -184,29 +184,41 @@ def _trip_contributions(groups: DataFrame, config: SegmentationConfig, with_dist
     return groups.select(*cols)
 
 
-def user_totals(tables: TravelTables, config: SegmentationConfig, with_distance: bool = True) -> DataFrame:
-    """Per-user totals of the cohort, before demographics (see ``user_metrics``)."""
-    since = cohort_plan.distinct_sessions_since(
-        tables.sessions.select(
-            "session_id",
-            "user_id",
-            "trip_id",
-            "session_start",
-            "session_end",
-            "flight_discount",
-            "hotel_discount",
-            "flight_discount_amount",
-            "hotel_discount_amount",
-            "flight_booked",
-            "hotel_booked",
-            "page_clicks",
-            "cancellation",
-        ),
-        config,
-    )
-    # Written once: the sessions are scanned and de-duplicated a single time, and the cohort, the
-    # cancellations, the trip join and the browsing totals all read this much smaller table.
-    groups = write_table(user_trip_groups(since), "user_trip_groups")
+# Session columns the (user, trip) groups read.
+GROUP_INPUT_COLUMNS = [
+    "session_id",
+    "user_id",
+    "trip_id",
+    "session_start",
+    "session_end",
+    "flight_discount",
+    "hotel_discount",
+    "flight_discount_amount",
+    "hotel_discount_amount",
+    "flight_booked",
+    "hotel_booked",
+    "page_clicks",
+    "cancellation",
+]
+
+
+def user_totals(
+    tables: TravelTables,
+    config: SegmentationConfig,
+    with_distance: bool = True,
+    groups: DataFrame | None = None,
+) -> DataFrame:
+    """Per-user totals of the cohort, before demographics (see ``user_metrics``).
+
+    ``groups`` is an already materialised ``user_trip_groups`` of the distinct sessions since the
+    cutoff (a streaming job keeps it in state); without it the groups are computed from
+    ``tables.sessions``.
+    """
+    if groups is None:
+        since = cohort_plan.distinct_sessions_since(tables.sessions.select(*GROUP_INPUT_COLUMNS), config)
+        # Written once: the sessions are scanned and de-duplicated a single time, and the cohort,
+        # the cancellations, the trip join and the browsing totals all read this much smaller table.
+        groups = write_table(user_trip_groups(since), "user_trip_groups")
     active = active_from_groups(groups, config)
     trip_groups = groups.where(F.col("trip_id").isNotNull())
     trips = trip_table(tables.flights, tables.hotels, cohort_cancelled_trips(trip_groups, active, config))
@@ -267,12 +279,18 @@ def user_totals(tables: TravelTables, config: SegmentationConfig, with_distance:
     return totals.where(F.col("total_sessions") > config.min_sessions)
 
 
-def user_metrics(tables: TravelTables, config: SegmentationConfig, with_distance: bool = True) -> DataFrame:
+def user_metrics(
+    tables: TravelTables,
+    config: SegmentationConfig,
+    with_distance: bool = True,
+    groups: DataFrame | None = None,
+) -> DataFrame:
     """One row per cohort user: browsing, booking, volume, spend and demographic totals.
 
-    Demographics join at user grain, where both sides are unique on ``user_id``.
+    Demographics join at user grain, where both sides are unique on ``user_id``. ``groups`` is
+    passed on to ``user_totals``.
     """
-    totals = user_totals(tables, config, with_distance)
+    totals = user_totals(tables, config, with_distance, groups)
     people = tables.users.select("user_id", "birthdate", "married", "has_children", "sign_up_date")
     joined = totals.join(people, "user_id", "left")
     return joined.select(

@@ -8,9 +8,12 @@ folder, so a stopped job resumes where it left off without losing or double-coun
   repeated delivery is recognised by its ``session_id`` however late it comes (no watermark drops
   late rows), so the state holds every session id seen since the cutoff, spread over the state
   store partitions by ``session_id``. After each batch the current cohort is written.
-* ``session_features_stream`` and ``segment_report_stream`` depend on the whole cohort (a later
-  cancellation changes earlier rows; thresholds move with every user), so each batch appends its
-  raw rows to a session store and recomputes the result from the store with the batch jobs.
+* ``segment_report_stream`` keeps the per-(user, trip) aggregate of distinct sessions in
+  streaming state, next to the session ids. The thresholds move with every user, so after each
+  batch the report is recomputed, but from the current groups rather than the raw sessions.
+* ``session_features_stream`` has one output row per session and a later cancellation changes
+  earlier rows, so each batch appends its raw rows to a session store and recomputes the features
+  from the store with the batch job.
 
 Every write of batch ``b`` goes to its own folder ``.../batch=b``, replaced as a whole when the
 batch is replayed after a restart, so replays are idempotent. The current result is the folder of
@@ -28,6 +31,7 @@ from wayfare.config import DEFAULT_CONFIG, SegmentationConfig
 from wayfare.functions.columns import ntz
 from wayfare.plans import report
 from wayfare.plans import sessions as session_plan
+from wayfare.plans.users import GROUP_INPUT_COLUMNS, user_trip_groups
 from wayfare.sources import schemas
 from wayfare.sources.sinks import new_table_path
 from wayfare.sources.tables import TravelTables, read_table
@@ -133,6 +137,50 @@ def run_recomputing_stream(
     query.awaitTermination()
 
 
+def run_segment_report_stream(
+    spark: SparkSession,
+    source: str,
+    static_dir: str,
+    output: str,
+    checkpoint: str,
+    config: SegmentationConfig = CONFIG,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep the (user, trip) groups in streaming state and rewrite the report after each batch.
+
+    The groups are additive (counts, sums, maxima over distinct sessions), so a batch only
+    updates the state of the keys it touches; the raw sessions are never re-read. The report
+    itself depends on cohort-wide percentiles, so it is recomputed from the current groups, a
+    table of one row per (user, trip) and one browsing row per user, far smaller than the sessions.
+    """
+    users = read_table(spark, static_dir, "users")
+    flights = read_table(spark, static_dir, "flights")
+    hotels = read_table(spark, static_dir, "hotels")
+    groups_dir = os.path.join(checkpoint, "groups")
+    groups = user_trip_groups(
+        session_stream(spark, source, max_files_per_trigger)
+        .where(F.col("session_start") >= ntz(config.cutoff))
+        .select(*GROUP_INPUT_COLUMNS)
+        .dropDuplicates(["session_id"])
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        path = _batch_dir(groups_dir, batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        tables = TravelTables(users, None, flights, hotels)
+        current = report.segment_report(tables, config, groups=spark.read.parquet(path))
+        current.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
+
+    query = (
+        groups.writeStream.outputMode("complete")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", os.path.join(checkpoint, "progress"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def read_current(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """The result of the highest batch written under ``output`` (empty before the first batch).
 
@@ -180,12 +228,5 @@ def session_features_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_report_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The segment report refreshed after each batch of arriving session files."""
     output, checkpoint = _stream_paths(spark, "segment_report_stream")
-    run_recomputing_stream(
-        spark,
-        session_files(base_dir),
-        base_dir,
-        output,
-        checkpoint,
-        lambda tables: report.segment_report(tables, CONFIG),
-    )
+    run_segment_report_stream(spark, session_files(base_dir), base_dir, output, checkpoint)
     return report.segment_report_rows(read_current(spark, output, schemas.REPORT).drop("recommended_action"))
