@@ -17,6 +17,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from wayfare.config import apply_cluster_settings
 from wayfare.jobs import segmentation
 from wayfare.streaming import jobs as streaming_jobs
 
@@ -46,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"wayfare-{args.job}").getOrCreate()
+    apply_cluster_settings(spark)
     kwargs = {}
     if args.job == "segment_report_for_period":
         for key, value in (("cutoff", args.cutoff), ("min_sessions", args.min_sessions), ("as_of", args.as_of)):

@@ -142,3 +142,33 @@ class SegmentationConfig:
 
 
 DEFAULT_CONFIG = SegmentationConfig()
+
+
+# Session settings for large clusters, applied by the command-line runner where the submitter
+# left them unset. Adaptive execution re-plans every shuffle from its real sizes: it merges small
+# shuffle partitions toward the advisory size, splits skewed join partitions, and turns a join
+# into a broadcast only when the measured side is small. The initial shuffle width is generous
+# so that the merged partitions, not the initial ones, decide the task size.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_cluster_settings(spark, settings: dict[str, str] = CLUSTER_SETTINGS) -> dict[str, str]:
+    """Set each of ``settings`` the application was not submitted with; return those set."""
+    submitted = spark.sparkContext.getConf()
+    applied = {}
+    for key, value in settings.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
