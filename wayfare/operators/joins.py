@@ -22,7 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 _SALT = "__salt"
 _HOT = "__hot_match"
@@ -50,13 +49,12 @@ def frequent_keys(fact: DataFrame, key: str, share: float) -> DataFrame:
 
     One pass with ``freqItems`` (frequent-element counting with at most ``1 / share`` counters per
     task): every key above the share is found, some lighter keys may be included, and there are
-    never more than ``1 / share`` of them, whatever the size of ``fact``. No key is shuffled.
+    never more than ``1 / share`` of them, whatever the size of ``fact``. Only the per-task
+    summaries are shuffled, and the keys stay in the query plan: nothing passes through the
+    driver.
     """
-    items = fact.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).first()[0]
-    dtype = fact.schema[key].dataType
-    # The keys become literals of a one-row relation, so the plan needs no Python-side scan.
-    keys = F.array(*[F.lit(k) for k in items if k is not None]).cast(ArrayType(dtype))
-    return fact.sparkSession.range(1).select(F.explode(keys).alias(key))
+    found = fact.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share)
+    return found.select(F.explode(F.col(found.columns[0])).alias(key))
 
 
 def lookup_join(
