@@ -72,12 +72,26 @@ def _ranks(req: PercentileRequest, n: int) -> tuple[int, int, Fraction]:
     return lo, math.ceil(pos), pos - lo
 
 
+def non_null_counts(columns) -> list:
+    """Aggregates counting the non-NULL values of each column, named ``n:<column>``."""
+    return [F.count(F.col(c)).alias(f"n:{c}") for c in sorted(set(columns))]
+
+
 def exact_percentiles(
-    df: DataFrame, requests: list[PercentileRequest], max_candidates: int = 200_000
+    df: DataFrame,
+    requests: list[PercentileRequest],
+    max_candidates: int = 200_000,
+    counts: dict[str, int] | None = None,
 ) -> dict[str, float | None]:
-    """Exact percentiles of columns of ``df``, NULLs skipped; ``None`` for an empty column."""
+    """Exact percentiles of columns of ``df``, NULLs skipped; ``None`` for an empty column.
+
+    ``counts`` (non-NULL values per column) saves the counting pass when the caller already ran
+    ``non_null_counts`` in an aggregate of its own.
+    """
     columns = sorted({r.column for r in requests})
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    if counts is None:
+        row = df.agg(*non_null_counts(columns)).first()
+        counts = {c: row[f"n:{c}"] for c in columns}
     n_of = {c: int(counts[c]) for c in columns}
 
     # Ranks each column needs, deduplicated into selection targets.

@@ -18,6 +18,7 @@ from wayfare.operators.percentiles import (
     PercentileRequest,
     approx_percentiles,
     exact_percentiles,
+    non_null_counts,
 )
 
 # Scaled feature name -> unscaled user feature, in output order.
@@ -88,9 +89,13 @@ def population_thresholds(features: DataFrame, config: SegmentationConfig) -> Da
 
     ``features`` should be a written table: the statistics take a few passes over it.
     """
-    ranges = features.agg(*_range_aggregates()).first().asDict()
-    values = exact_percentiles(features, percentile_requests(config), config.percentile_candidates)
-    values.update(ranges)
+    requests = percentile_requests(config)
+    columns = [r.column for r in requests]
+    # One pass gives the ranges and the non-NULL counts the percentile selection starts from.
+    first = features.agg(*_range_aggregates(), *non_null_counts(columns)).first().asDict()
+    counts = {c: first[f"n:{c}"] for c in columns}
+    values = exact_percentiles(features, requests, config.percentile_candidates, counts=counts)
+    values.update({c: first[c] for c in THRESHOLD_COLUMNS if c in first})
     return one_row(features.sparkSession, values)
 
 
