@@ -1,9 +1,10 @@
 """The segmentation end to end: cohort, features, statistics, labels and the segment report.
 
-Three tables are written along the way, each to the shared work folder: the user totals, the user
-features and the labelled users. Each later step reads a written table instead of recomputing the
-session-level plan, the population statistics take their passes over a small user-grain table,
-and a lost executor never forces a recomputation from the raw sessions.
+Tables are written along the way, each to the shared work folder: the (user, trip) groups of
+distinct sessions, the cohort, the user totals, the user features, the labelled users and the
+summary. Each later step reads a written table instead of recomputing the session-level plan, the
+population statistics take their passes over a small user-grain table, and a lost executor never
+forces a recomputation from the raw sessions.
 """
 
 from __future__ import annotations

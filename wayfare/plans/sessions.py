@@ -42,7 +42,7 @@ def cohort_trip_facts(since: DataFrame, config: SegmentationConfig) -> tuple[Dat
     session-grain rows are then joined once per key and never recomputed for these facts.
     """
     groups = write_table(user_trip_groups(since), "user_trip_groups")
-    active = active_from_groups(groups, config)
+    active = write_table(active_from_groups(groups, config), "cohort_users")
     trip_groups = groups.where(F.col("trip_id").isNotNull())
     cancelled = cohort_cancelled_trips(trip_groups, active, config).withColumn("trip_cancelled", F.lit(1))
     hot_trips = (

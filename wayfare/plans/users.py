@@ -219,7 +219,9 @@ def user_totals(
         # Written once: the sessions are scanned and de-duplicated a single time, and the cohort,
         # the cancellations, the trip join and the browsing totals all read this much smaller table.
         groups = write_table(user_trip_groups(since), "user_trip_groups")
-    active = active_from_groups(groups, config)
+    # The cohort feeds several joins and their hot-key lists; written once, it is aggregated once
+    # (pruned copies of one aggregate do not share an exchange).
+    active = write_table(active_from_groups(groups, config), "cohort_users")
     trip_groups = groups.where(F.col("trip_id").isNotNull())
     trips = trip_table(tables.flights, tables.hotels, cohort_cancelled_trips(trip_groups, active, config))
     enriched = lookup_join(
