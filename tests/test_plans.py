@@ -35,3 +35,15 @@ def test_cohort_scan_reads_only_needed_columns(spark, data_dir):
     plan = plan_of(jobs.active_users(spark, os.path.join(data_dir, "sf0.01")))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read_schema and all("page_clicks" not in line for line in read_schema)
+
+
+def test_user_metrics_reads_sessions_once_and_aggregates_the_cohort_once(spark, data_dir):
+    """The raw sessions are read by the written (user, trip) table only, and the cohort is a
+    written table too, so no consumer re-aggregates either of them."""
+    tables = read_travel_tables(spark, os.path.join(data_dir, "sf0.01"))
+    plan = plan_of(user_metrics(tables, DEFAULT_CONFIG))
+    locations = [line for line in plan.splitlines() if line.strip().startswith("Location:")]
+    assert not any("sessions.parquet" in line for line in locations)
+    assert any("cohort_users" in line for line in locations)
+    # Consumers of the groups table: trip rows, hot trips, cancelling rows, browsing rows.
+    assert sum("user_trip_groups" in line for line in locations) <= 5
