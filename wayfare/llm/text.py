@@ -1,6 +1,7 @@
 """Words of whole texts as numpy arrays, for functions that run on Arrow batches inside tasks.
 
-A word is a run of bytes other than ASCII white space (0x20, 0x09-0x0D), with A-Z lower-cased.
+A word is a run of bytes other than separators (by default ASCII white space: 0x20, 0x09-0x0D),
+with A-Z lower-cased.
 Words are represented by 64-bit hashes computed for a whole slice of texts at once; a slice holds
 a bounded number of bytes (or one text), so memory does not depend on how many rows a batch has.
 """
@@ -16,15 +17,22 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_RNG = np.random.default_rng(20240229)
-_BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_CODES[65:91] = _BYTE_CODES[97:123]
-_BYTE_CODES[_SPACE] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def byte_codes(separators: bytes) -> np.ndarray:
+    """A 64-bit code for each byte of a word, the same for both cases of A-Z; 0 for separators."""
+    codes = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    codes[65:91] = codes[97:123]
+    codes[list(separators)] = 0
+    return codes
+
+
+SPACED = byte_codes(bytes([0x20, *range(0x09, 0x0E)]))
+#: Only ASCII letters, digits and non-ASCII characters belong to words.
+ALNUM = byte_codes(bytes(b for b in range(128) if not chr(b).isalnum()))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits (the splitmix finaliser)."""
     h = h ^ (h >> np.uint64(30))
@@ -51,12 +59,12 @@ def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> Words:
-    """Hashes of all words of the texts; a null text has none."""
+def words(texts: pa.Array, codes: np.ndarray = SPACED) -> Words:
+    """Hashes of all words of the texts; a null text has none. ``codes``: what belongs to a word."""
     if not len(texts):
         return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64))
     data, offsets = _bytes_and_offsets(texts)
-    inside = ~_SPACE[data]
+    inside = (codes != 0)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < len(data)]
@@ -69,7 +77,7 @@ def words(texts: pa.Array) -> Words:
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     with np.errstate(over="ignore"):
         powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP))
-        coded = _BYTE_CODES[data[starts[0] :]] * powers[place]
+        coded = codes[data[starts[0] :]] * powers[place]
         return Words(mix(np.add.reduceat(coded, starts - starts[0])), bounds)
 
 
