@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import pii, secrets, toxicity
+from wayfare.llm import hosts, mixing, pii, secrets, token_files, toxicity
 from wayfare.llm.spans import counted, listed, of_kinds
+from wayfare.sources.sinks import new_table_path
+
+#: Which pages are wanted.
+URL_RULES = [
+    hosts.Rule("allow", "com"),
+    hosts.Rule("block", "example.com", "/en/"),
+    hosts.Rule("allow", "www.example.com", "/en/"),
+    hosts.Rule("block", "net", "/es/"),
+    hosts.Rule("block", "net", "/fr/"),
+]
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +73,37 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, at weights 1, 2, 3 in turn."""
+    mixed = mixing.mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "passes", "cut")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is wanted: by the longest rule that fits, else by its host's reputation."""
+    judged = hosts.judge(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "at_least")
+
+
+def tokenizer_definition(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """The text of a tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def encode_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Write the token files of ``documents``, read them back and describe each document's tokens."""
+    path = new_table_path(spark, "tokens")
+    token_files.write_tokens(documents, path, tokenizer_definition(), END_ID)
+    return token_files.read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"),
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, read from the files written of all documents."""
+    return encode_documents(spark, _table(spark, folder, "documents"))
