@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import hosts, mixing, pii, secrets, token_files, toxicity
+from wayfare.llm import hosts, mixing, passages, pii, secrets, token_files, toxicity
 from wayfare.llm.spans import counted, listed, of_kinds
 from wayfare.sources.sinks import new_table_path
 
@@ -107,3 +107,16 @@ def encode_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Place, number and checksum of each document's token ids, read from the files written of all documents."""
     return encode_documents(spark, _table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items."""
+    found = passages.find_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        passages.is_contaminated().alias("contaminated"),
+    )
