@@ -28,7 +28,7 @@ def test_pieces_encode_as_whole_texts(name):
     definition = queries.tokenizer_definition(name=name)
     plain, encoder = Tokenizer.from_str(definition), token_files.Encoder(definition)
     draw = random.Random(3)
-    parts = ["the", " ", "  ", "\n", "\t", "é", "don't", "12", ",", "\u00a0", "\u2003", "\x1c", "\x85", "<|endoftext|>", "ß", "日本", "_", "\u200b", "👍"]
+    parts = ["the", " ", "  ", "\n", "\t", "é", "don't", "12", ",", "\u00a0", "\u2003", "\x1c", "\x85", "<|endoftext|>", "ß", "日本", "_", "\u200b", "👍", "Word.", "ŒUVRE!!", "naïve%%%", "ª"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(12))) for _ in range(3000)]
     ids, lengths = encoder.encode([None, *texts])
     assert lengths[0] == 0

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.llm.tables import sent
 from wayfare.sources.sinks import write_table
 
 WINDOW = 13
@@ -34,11 +35,6 @@ def lower_ascii(word: Column) -> Column:
     return F.when(F.octet_length(word) == F.char_length(word), F.lower(word)).otherwise(F.translate(word, UPPER, LOWER))
 
 
-def _sent(table: DataFrame) -> DataFrame:
-    """A written table, marked to be sent to all tasks if it is small."""
-    return F.broadcast(table) if table.count() <= SENT_ROWS else table
-
-
 def windows_of(items: DataFrame, size: int = WINDOW, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """(window, items, words): each different window, with the ids of its items as strings.
 
@@ -61,7 +57,7 @@ def _tokens(docs: DataFrame, text_col: str) -> DataFrame:
 def rarest_words(docs: DataFrame, windows: DataFrame, text_col: str = "text") -> DataFrame:
     """(window, offset, word, bit): the words of each window that the documents use least, each with a bit of its own."""
     spread = windows.select("window", F.posexplode("words").alias("offset", "word"))
-    vocabulary = _sent(write_table(spread.select("word").distinct(), "passage-words"))
+    vocabulary = sent(write_table(spread.select("word").distinct(), "passage-words"), SENT_ROWS)
     uses = _tokens(docs, text_col).join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("uses"))
     rarest = Window.partitionBy("window").orderBy(F.coalesce("uses", F.lit(0)), "offset")
     placed = spread.join(uses, "word", "left").withColumn("place", F.row_number().over(rarest) - 1)
@@ -70,7 +66,7 @@ def rarest_words(docs: DataFrame, windows: DataFrame, text_col: str = "text") ->
 
 def postings_of(docs: DataFrame, words: DataFrame, text_col: str = "text") -> DataFrame:
     """The index: (word, text_key, position) of every use of ``words``; copies of a text count once."""
-    found = _tokens(docs, text_col).join(_sent(write_table(words.select("word").distinct(), "passage-rare-words")), "word")
+    found = _tokens(docs, text_col).join(sent(write_table(words.select("word").distinct(), "passage-rare-words"), SENT_ROWS), "word")
     return write_table(found.select("word", "text_key", "position"), "passage-postings")
 
 
@@ -81,7 +77,7 @@ def _asked(rare: DataFrame) -> DataFrame:
 
 def phrase_candidates(postings: DataFrame, rare: DataFrame) -> DataFrame:
     """(text_key, window, start) where the rarest words of a window meet at one start."""
-    met = postings.join(_sent(write_table(_asked(rare), "passage-offsets")), "word")
+    met = postings.join(sent(write_table(_asked(rare), "passage-offsets"), SENT_ROWS), "word")
     met = met.groupBy("text_key", "window", "asked", (F.col("position") - F.col("offset")).alias("start")).agg(F.bit_or("bit").alias("met"))
     return met.where((F.col("met") == F.col("asked")) & (F.col("start") >= 0)).select("text_key", "window", "start")
 
@@ -106,7 +102,9 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW, text_co
     starts = phrase_candidates(postings_of(docs, rare, text_col), rare)
     known = windows.select("window", "items", F.size("words").alias("length"))
     found = starts.join(known, "window").groupBy("text_key").agg(F.collect_list(F.struct("start", "length", "window", "items")).alias("starts"))
-    found = _sent(write_table(found, "passage-starts"))
+    found = write_table(found, "passage-starts")
+    starts_found = found.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0)).alias("n")).first()["n"]
+    found = F.broadcast(found) if starts_found <= SENT_ROWS else found
     kept = docs.drop("n_words", "n_hit", "items", "text_key", "starts")
     joined = kept.withColumn("text_key", F.md5(F.col(text_col).cast("string").cast("binary"))).join(found, "text_key", "left")
 

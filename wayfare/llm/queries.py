@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import hosts, mixing, passages, pii, secrets, token_files, toxicity
+from wayfare.llm import embeddings, hosts, mixing, passages, pii, secrets, token_files, toxicity
 from wayfare.llm.spans import counted, listed, of_kinds
 from wayfare.sources.sinks import new_table_path
 
@@ -96,12 +96,7 @@ def encode_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Write the token files of ``documents``, read them back and describe each document's tokens."""
     path = new_table_path(spark, "tokens")
     token_files.write_tokens(documents, path, tokenizer_definition(), END_ID)
-    return token_files.read_tokens(spark, path).select(
-        F.col("id").alias("doc_id"),
-        "start",
-        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        F.crc32("tokens").alias("ids_crc32"),
-    )
+    return token_files.read_checksums(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +115,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         passages.is_contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many embeddings each one links with at a cosine of 0.9, its group, and whether it stands for the group."""
+    found = embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
