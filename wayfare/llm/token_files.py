@@ -17,7 +17,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +59,17 @@ def unpack(used: bytes, controls: bytes, data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(used, "<u4")[numbers]
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class _Pieces(dict):
     """Numbers pieces in the order in which they are first asked for; ``new`` are those not yet encoded.
 
-    A piece follows a space unless it is given as a tuple of one.
+    A piece follows a space unless it starts with a line break or is given as a tuple of one.
     """
 
     def __init__(self) -> None:
@@ -70,7 +77,7 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str | tuple[str]) -> int:
         self[piece] = place = len(self)
-        self.new.append(piece[0] if type(piece) is tuple else " " + piece)
+        self.new.append(piece[0] if type(piece) is tuple else piece if piece[0] == "\n" else " " + piece)
         return place
 
 
@@ -81,10 +88,13 @@ class Encoder:
     texts are cut there and each different piece is encoded once. Other vocabularies get whole texts.
     """
 
-    REMEMBERED = 1_500_000
+    REMEMBERED = 1_000_000
+    #: Marks that end many words; a word's letters and such marks are never joined.
+    MARKS = ".,;:!?%&*$|"
+    _LETTERS = _byte_letters()
+    #: Space that isn't a single space or line break between two words.
+    _UNEVEN = ("  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
     _CUT = re.compile(r"(?<=\S) (?=\S)")
-    _LOOSE = re.compile(r" (?!\S)")
-    _MIXED = re.compile(r"[^\S ] ")
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
@@ -93,6 +103,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         rules = json.loads(definition)
         before = rules.get("pre_tokenizer") or {}
         self.cuts = (
@@ -100,7 +111,8 @@ class Encoder:
             and before.get("use_regex", True)
             and not before.get("add_prefix_space")
             and not rules.get("normalizer")
-            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in rules.get("added_tokens", ()))
+            and (rules.get("model") or {}).get("type") == "BPE"
+            and not any(" " in t["content"] or t["content"].isalpha() or t["lstrip"] or t["rstrip"] for t in rules.get("added_tokens", ()))
         )
         self._forget()
 
@@ -111,13 +123,36 @@ class Encoder:
     def _pieces(self, text: str) -> list[str | tuple[str]]:
         if not self.cuts:
             return [(text,)]
-        if text[0] == " " or self._LOOSE.search(text) or self._MIXED.search(text):
-            pieces = self._CUT.split(text)
+        if not (text[0] in " \n" or text[-1] in " \n" or any(map(text.__contains__, self._UNEVEN))):
+            # only single spaces and line breaks between words; a line break is always a token of its own
+            pieces = text.replace("\n", " \n").split(" ")
         else:
-            pieces = text.split(" ")
+            pieces = self._CUT.split(text)
         pieces[0] = (pieces[0],)
         return pieces
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode new pieces: words by the vocabulary alone, others by all rules of the tokenizer."""
+        words: dict[str, list[int]] = {}
+        marks = {"": []}
+        flat = self.flat
+        for piece in new:
+            start = piece[:1] == "\n"
+            word = piece[start:].rstrip(self.MARKS) if self.cuts else ""
+            if word[word[:1] == " " :].isalpha():
+                ids = words.get(word)
+                if ids is None:
+                    letters = word.encode().decode("latin-1").translate(self._LETTERS)
+                    ids = words[word] = [t.id for t in self.model.tokenize(letters)]
+                around = piece[:start], piece[start + len(word) :]
+                for part in around:
+                    if part not in marks:
+                        marks[part] = self.tokenizer.encode(part, add_special_tokens=False).ids
+                flat.extend(marks[around[0]] + ids + marks[around[1]])
+            else:
+                flat.extend(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            self.ends.append(len(flat))
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each)."""
         if len(self.known) > self.REMEMBERED:
@@ -130,9 +165,7 @@ class Encoder:
                 counts[i] = len(own)
                 pieces += own
         at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        for found in self.tokenizer.encode_batch_fast(self.known.new, add_special_tokens=False):
-            self.flat.extend(found.ids)
-            self.ends.append(len(self.flat))
+        self._learn(self.known.new)
         self.known.new.clear()
         ends, flat = np.array(self.ends), np.array(self.flat, np.uint32)
         sizes = (ends[1:] - ends[:-1])[at] if len(at) else np.zeros(0, np.int64)
@@ -189,8 +222,8 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
     ordered.mapInArrow(run, schema).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The texts of ``path``: id, start (tokens of all texts before it) and tokens (32-bit little-endian ids)."""
+def _read(spark: SparkSession, path: str, view: Callable[[bytes], object], kind: pa.DataType, ddl: str) -> DataFrame:
+    """(id, start, n_tokens, seen) of each text: ``view`` gets its ids as 32-bit little-endian integers."""
     blocks = spark.read.parquet(path)
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
 
@@ -201,19 +234,30 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 lengths = row.column("lengths")[0].values.to_numpy()
                 ids = unpack(*(row.column(c)[0].as_py() for c in ("used", "controls", "data")), int(lengths.sum()))
                 ends = np.append(0, np.cumsum(lengths))
-                raw = ids.astype("<u4").tobytes()
+                raw = memoryview(ids.astype("<u4").tobytes())
                 yield pa.record_batch(
                     [
                         pa.array(np.full(len(lengths), row.column("part")[0].as_py(), np.int32)),
                         row.column("ids")[0].values,
                         pa.array(ends[:-1] + row.column("first")[0].as_py()),
-                        pa.array([raw[4 * a : 4 * b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
+                        pa.array(lengths),
+                        pa.array([view(raw[4 * a : 4 * b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], kind),
                     ],
-                    ["part", "id", "start", "tokens"],
+                    ["part", "id", "start", "n_tokens", "seen"],
                 )
 
-    texts = blocks.mapInArrow(run, f"part int, id {id_type}, start long, tokens binary")
+    texts = blocks.mapInArrow(run, f"part int, id {id_type}, start long, n_tokens long, seen {ddl}")
     # one row for each range of ids
     totals = blocks.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return texts.join(F.broadcast(before), "part").select("id", (F.col("start") + F.col("before")).alias("start"), "tokens")
+    return texts.join(F.broadcast(before), "part").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "seen")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """The texts of ``path``: id, start (tokens of all texts before it), n_tokens and tokens (32-bit little-endian ids)."""
+    return _read(spark, path, bytes, pa.binary(), "binary").withColumnRenamed("seen", "tokens")
+
+
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_tokens``, with the unsigned CRC-32 of the tokens in their place."""
+    return _read(spark, path, zlib.crc32, pa.int64(), "long").withColumnRenamed("seen", "crc32")
