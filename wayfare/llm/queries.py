@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import embeddings, hosts, mixing, passages, pii, secrets, token_files, toxicity
+from wayfare.llm import embeddings, hosts, mixing, passages, pii, secrets, shingles, token_files, toxicity
 from wayfare.llm.spans import counted, listed, of_kinds
 from wayfare.sources.sinks import new_table_path
 
@@ -121,3 +121,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """How many embeddings each one links with at a cosine of 0.9, its group, and whether it stands for the group."""
     found = embeddings.near_duplicates(_table(spark, folder, "embeddings"))
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document: all that three quarters of shared shingles link it with, directly or not."""
+    found = shingles.similar_documents(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))

@@ -123,6 +123,14 @@ def fit(labelled: DataFrame, settings: Settings = Settings(), id_col: str = "doc
     return Model(keys[1:], weights[1:], float(weights[0])) if len(rows) else Model(keys, weights, 0.0)
 
 
+def _scores(texts: pa.Array, weights: np.ndarray, bias: float, bits: int) -> np.ndarray:
+    rows, keys = features(texts, bits)
+    used = weights[keys] != 0
+    pairs = np.unique((rows[used] << bits) | keys[used])
+    total = bias + np.bincount(pairs >> bits, weights[pairs & ((1 << bits) - 1)], len(texts))
+    return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+
+
 def score(docs: DataFrame, model: Model, bits: int = Settings.bits, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score) for each row of ``docs``: the probability that its whole text is toxic.
 
@@ -133,12 +141,20 @@ def score(docs: DataFrame, model: Model, bits: int = Settings.bits, id_col: str
         weights = model.dense(bits)
         for batch in batches:
             for part in slices(batch, "text"):
-                rows, keys = features(part.column("text"), bits)
-                used = weights[keys] != 0
-                pairs = np.unique((rows[used] << bits) | keys[used])
-                total = model.bias + np.bincount(pairs >> bits, weights[pairs & ((1 << bits) - 1)], part.num_rows)
-                yield pa.record_batch([part.column("id"), pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], ["id", "score"])
+                yield pa.record_batch([part.column("id"), pa.array(_scores(part.column("text"), weights, model.bias, bits))], ["id", "score"])
 
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = given.schema["id"].dataType.simpleString()
     return given.mapInArrow(run, f"id {id_type}, score double").withColumnRenamed("id", id_col)
+
+
+def keep_below(docs: DataFrame, model: Model, limit: float = 0.5, bits: int = Settings.bits, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose whole text scores less than ``limit``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = model.dense(bits)
+        for batch in batches:
+            for part in slices(batch, text_col):
+                yield part.filter(pa.array(_scores(part.column(text_col), weights, model.bias, bits) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
