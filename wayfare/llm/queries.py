@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import embeddings, hosts, mixing, passages, pii, secrets, shingles, token_files, toxicity
+from wayfare.llm import embeddings, hosts, mixing, ngram_model, passages, pii, secrets, shingles, token_files, toxicity
 from wayfare.llm.spans import counted, listed, of_kinds
 from wayfare.sources.sinks import new_table_path
 
@@ -127,3 +127,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document: all that three quarters of shared shingles link it with, directly or not."""
     found = shingles.similar_documents(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by word frequencies alone and by the word-pair model, which a seventh is held out from."""
+    scored = ngram_model.score(_table(spark, folder, "documents"), _fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -132,7 +132,8 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             odd = np.zeros((part.num_rows, 64 * BITS), np.uint8)
             np.bitwise_xor.at(odd, (rows, (hashes >> np.uint64(32)).astype(np.int64) % (64 * BITS)), 1)
             bits = np.packbits(odd, axis=1).view(np.int64)
-            yield pa.record_batch([part.column("node"), *(pa.array(c) for c in bits.T.copy())], ["node", *(f"bits{i}" for i in range(BITS))])
+            sizes = pa.array(np.diff(bounds).astype(np.int32))
+            yield pa.record_batch([part.column("node"), sizes, *(pa.array(c) for c in bits.T.copy())], ["node", "size", *(f"bits{i}" for i in range(BITS))])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +156,22 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.filter(pa.array(linked)).select(["a", "b"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked; only texts that occur in pairs are moved."""
-    pairs = write_table(pairs, "document-pairs")
-    asked = sent(write_table(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired-documents"), SENT_ROWS)
-    own = write_table(texts.join(asked, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "paired-texts")
-    joined = pairs.join(own.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    joined = joined.join(own.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+def _verified(pairs: DataFrame, texts: DataFrame, bits: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that are linked. Texts are moved only for pairs that their bits don't tell apart."""
+    first = bits.select(F.col("node").alias("a"), *(F.col(c) for c in bits.columns if c != "node"))
+    second = bits.select(F.col("node").alias("b"), *(F.col(c).alias(f"other_{c}") for c in bits.columns if c != "node"))
+    pairs = write_table(pairs.join(first, "a").join(second, "b").where(_similar_bits()).select("a", "b"), "compared-documents")
+    joined = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    joined = joined.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return write_table(joined.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long"), "document-links")
 
 
+def _similar_bits() -> Column:
+    """Whether the bits of two sets differ in few enough places (see ``_bits``)."""
+    differ = reduce(add, (F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(BITS)))
+    return differ * (100 + LINKED) <= (F.col("size") + F.col("other_size")) * (100 - LINKED)
+
+
 def linked_texts(texts: DataFrame) -> DataFrame:
     """(node, component) of every text (node, text) that is similar to another; components are named by a node.
 
@@ -176,15 +183,20 @@ def linked_texts(texts: DataFrame) -> DataFrame:
     postings = postings.withColumn("least", F.min("node").over(met)).withColumn("most", F.max("node").over(met))
     # most shingles are in one text only
     postings = write_table(postings.where("least <> most").drop("least", "most").distinct(), "shared-shingles")
-    links = texts.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
+    # the texts that share any, once each
+    asked = sent(write_table(postings.select("node").distinct(), "open-documents"), SENT_ROWS)
+    texts = write_table(texts.join(asked, "node", "left_semi").dropDuplicates(["node"]), "open-texts")
+    columns = [f"bits{i}" for i in range(BITS)]
+    bits = write_table(texts.mapInArrow(_bits, f"node long, size int, {', '.join(f'{c} long' for c in columns)}"), "document-bits")
+    links = bits.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
     turn, joining = 0, True
     while joining:
         pairs = _with_leaders(_unresolved(postings, links), turn)
-        found = _verified(pairs, texts)
+        found = _verified(pairs, texts, bits)
         links = write_table(links.union(found), "document-links")
         turn, joining = turn + 1, found.count() * 20 > pairs.count()
-    rest = _with_bits(_unresolved(postings, links), texts)
-    return components(links.union(_verified(_across(rest), texts))).withColumnRenamed("id", "node")
+    rest = _unresolved(postings, links).join(bits.drop("size"), "node")
+    return components(links.union(_verified(_across(rest), texts, bits))).withColumnRenamed("id", "node")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,20 +240,10 @@ def _with_leaders(postings: DataFrame, turn: int) -> DataFrame:
     return _pairs(postings.join(leaders, "shingle"))
 
 
-def _with_bits(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the bits of each text's set (see ``_bits``)."""
-    asked = sent(write_table(postings.select("node").distinct(), "open-documents"), SENT_ROWS)
-    columns = [f"bits{i}" for i in range(BITS)]
-    bits = texts.join(asked, "node", "left_semi").mapInArrow(_bits, f"node long, {', '.join(f'{c} long' for c in columns)}")
-    return write_table(postings.join(bits.distinct(), "node"), "open-shingles")
-
-
 def _across(postings: DataFrame) -> DataFrame:
     """All pairs that share a shingle and aren't in one group, unless their bits tell them apart."""
     other = postings.select("shingle", *(F.col(c).alias(f"other_{c}") for c in postings.columns if c != "shingle"))
-    differ = reduce(add, (F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(BITS)))
-    similar = differ * (100 + LINKED) <= (F.col("size") + F.col("other_size")) * (100 - LINKED)
-    return _pairs(postings.join(other, "shingle").where("node < other_node").where(similar))
+    return _pairs(postings.join(other, "shingle").where("node < other_node").where(_similar_bits()))
 
 
 def _pairs(met: DataFrame) -> DataFrame:
