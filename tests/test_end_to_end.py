@@ -164,3 +164,21 @@ def test_every_cohort_user_labelled_once(spark, data_dir):
         *[F.max(c).alias(f"hi_{c}") for c in scoring.SCORE_COLUMNS],
     ).first()
     assert all(v is not None and -1e-12 <= v <= 1 + 1e-12 for v in scores)
+
+
+def test_costs_per_seat_keep_their_precision(spark, scratch):
+    """Scores compare at nine places, so costs must not be rounded before them, whatever thirds fares divide into."""
+    second, third = daily_sessions(2, 8), daily_sessions(3, 8)
+    second[0].update(trip_id="T2", flight_booked=True, hotel_booked=True)
+    third[0].update(trip_id="T3", flight_booked=True, hotel_booked=True)
+    folder = write_tables(
+        spark,
+        scratch,
+        users=[user(1), user(2), user(3, birthdate=dt.date(2000, 1, 1))],
+        sessions=daily_sessions(1, 8) + second + third,
+        flights=[flight("T2", seats=3, base_fare_usd=Decimal("200.00")), flight("T3", seats=3, base_fare_usd=Decimal("100.00"))],
+        hotels=[hotel("T2", hotel_per_room_usd=Decimal("200.00")), hotel("T3", hotel_per_room_usd=Decimal("100.00"))],
+    )
+    rows = {r.user_id: r for r in jobs.user_metrics_job(spark, folder).collect()}
+    assert float(rows[2].total_flight_cost) == pytest.approx(200 / 3, rel=1e-12)
+    assert float(rows[3].total_flight_cost) == pytest.approx(100 / 3, rel=1e-12)

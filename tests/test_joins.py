@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import hot_keys_by_count, lookup_join
@@ -70,3 +71,23 @@ def test_frequent_keys_bounded_and_complete(spark):
     keys = {r.k for r in frequent_keys(fact, "k", 1e-3).collect()}
     assert {-1, -2} <= keys
     assert len(keys) <= 1000
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_hot_keys_without_a_row_spread_too(spark, how):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(i, -5 if i % 3 == 0 else i % 50) for i in range(3000)]
+        fact = spark.createDataFrame(rows, "row_id long, k long")
+        dim = spark.createDataFrame([(i, f"l{i}") for i in range(50)], "k long, label string")
+        joined = lookup_join(fact, dim, "k", ["label"], how=how, hot_keys=hot_keys_by_count(fact, "k", threshold=100), spread_by=["row_id"])
+        labels = {(r.row_id, r.label) for r in joined.collect()}
+        assert labels == {(i, None if k < 0 else f"l{k}") for i, k in rows if how == "left" or k >= 0}
+        if how == "left":
+            sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+            assert max(sizes) < 900
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

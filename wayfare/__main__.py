@@ -46,13 +46,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="for segment_report_for_period")
     args = parser.parse_args(argv)
 
+    period = {"cutoff": args.cutoff, "min_sessions": args.min_sessions, "as_of": args.as_of}
+    kwargs = {key: value for key, value in period.items() if value is not None}
+    if kwargs and args.job != "segment_report_for_period":
+        parser.error("--cutoff, --min-sessions and --as-of apply to segment_report_for_period only")
+
     spark = SparkSession.builder.appName(f"wayfare-{args.job}").getOrCreate()
     apply_cluster_settings(spark)
-    kwargs = {}
-    if args.job == "segment_report_for_period":
-        for key, value in (("cutoff", args.cutoff), ("min_sessions", args.min_sessions), ("as_of", args.as_of)):
-            if value is not None:
-                kwargs[key] = value
     result = jobs[args.job](spark, args.tables, **kwargs)
     if args.out is None:
         result.show(50, truncate=False)

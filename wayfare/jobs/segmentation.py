@@ -326,8 +326,8 @@ def signup_to_last_booking(spark: SparkSession, base_dir: str) -> DataFrame:
     return _metrics(spark, base_dir).select("user_id", "days_since_signup_to_last_booking")
 
 
-def _features(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, features = report.user_feature_tables(read_travel_tables(spark, base_dir), CONFIG)
+def _features(spark: SparkSession, base_dir: str, approximate: bool = False) -> DataFrame:
+    _, features = report.user_feature_tables(read_travel_tables(spark, base_dir), CONFIG, approximate)
     return features
 
 
@@ -389,7 +389,7 @@ def population_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_population_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same row with sketch-based percentiles of bounded rank error."""
-    thresholds, _ = report.score_cohort(_features(spark, base_dir), CONFIG, approximate=True)
+    thresholds, _ = report.score_cohort(_features(spark, base_dir, approximate=True), CONFIG, approximate=True)
     return thresholds.select(*THRESHOLD_COLUMNS)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 _SALT = "__salt"
 _HOT = "__hot_match"
+_IS_HOT = "__is_hot"
 _COLD = "__cold_match"
 
 
@@ -87,18 +88,22 @@ def lookup_join(
 
     # NULL keys never match; an inner join drops them before any shuffle.
     staged = fact.where(F.col(key).isNotNull()) if how == "inner" else fact
-    hot_match = F.lit(False)
+    is_hot = hot_match = F.lit(False)
     if hot_keys is not None:
-        hot_side = keyed_cols.join(
-            F.broadcast(hot_keys.select(key).distinct()), key, "left_semi"
-        ).select(key, F.lit(True).alias(_HOT), *[F.col(c).alias(hot_name[c]) for c in columns])
+        hot = hot_keys.select(key).distinct()
+        found = keyed_cols.join(F.broadcast(hot), key, "left_semi").select(
+            key, F.lit(True).alias(_HOT), *[F.col(c).alias(hot_name[c]) for c in columns]
+        )
+        # A hot key without a row in the keyed table is spread like any other.
+        hot_side = hot.join(F.broadcast(found), key, "left").withColumn(_IS_HOT, F.lit(True))
         staged = staged.join(F.broadcast(hot_side), key, "left")
+        is_hot = F.coalesce(F.col(_IS_HOT), F.lit(False))
         hot_match = F.coalesce(F.col(_HOT), F.lit(False))
 
     spread_cols = [F.col(c) for c in (spread_by or fact_cols)]
     salt = F.pmod(F.xxhash64(*spread_cols), F.lit(spread)) + F.lit(1)
     staged = staged.withColumn(
-        _SALT, F.when(F.col(key).isNull() | hot_match, salt).otherwise(F.lit(0))
+        _SALT, F.when(F.col(key).isNull() | is_hot, salt).otherwise(F.lit(0))
     )
     # The keyed side's salt is 0 on every row, but it is computed from the row (a hash modulo 1)
     # rather than written as a literal: the optimizer turns an equality with a constant into a

@@ -157,7 +157,8 @@ def _trip_contributions(groups: DataFrame, config: SegmentationConfig, with_dist
         (F.col("nights_cleaned").cast("bigint") * n).alias("nights_sum"),
         F.when(
             seats > 0,
-            F.col("base_fare_usd") * F.col("flight_factor") / seats.cast("decimal(10,0)"),
+            # narrow enough that the quotient keeps 11 places: rounding must not decide a segment
+            (F.col("base_fare_usd") * F.col("flight_factor")).cast("decimal(24,6)") / seats.cast("decimal(10,0)"),
         ).alias("flight_cost_sum"),
         (
             F.col("hotel_per_room_usd")
@@ -178,9 +179,9 @@ def _trip_contributions(groups: DataFrame, config: SegmentationConfig, with_dist
             "destination_airport_lon",
             config.earth_radius_km,
         )
-        cols.append(F.when(kept > 0, C.exact_sum_double(distance) * kept).alias("distance_sum"))
+        cols.append(F.when(kept > 0, distance.cast("decimal(17,12)") * kept.cast("decimal(10,0)")).alias("distance_sum"))
     else:
-        cols.append(F.lit(None).cast("decimal(38,9)").alias("distance_sum"))
+        cols.append(F.lit(None).cast("decimal(28,12)").alias("distance_sum"))
     return groups.select(*cols)
 
 
