@@ -90,12 +90,11 @@ def lookup_join(
     staged = fact.where(F.col(key).isNotNull()) if how == "inner" else fact
     is_hot = hot_match = F.lit(False)
     if hot_keys is not None:
+        # The hot keys keep their place when the keyed table has no row for them, so that their rows
+        # are spread like any others.
         hot = hot_keys.select(key).distinct()
-        found = keyed_cols.join(F.broadcast(hot), key, "left_semi").select(
-            key, F.lit(True).alias(_HOT), *[F.col(c).alias(hot_name[c]) for c in columns]
-        )
-        # A hot key without a row in the keyed table is spread like any other.
-        hot_side = hot.join(F.broadcast(found), key, "left").withColumn(_IS_HOT, F.lit(True))
+        found = keyed_cols.select(key, F.lit(True).alias(_HOT), *[F.col(c).alias(hot_name[c]) for c in columns])
+        hot_side = hot.join(found, key, "left").withColumn(_IS_HOT, F.lit(True))
         staged = staged.join(F.broadcast(hot_side), key, "left")
         is_hot = F.coalesce(F.col(_IS_HOT), F.lit(False))
         hot_match = F.coalesce(F.col(_HOT), F.lit(False))
