@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from wayfare.llm import shingles
@@ -50,5 +51,14 @@ def test_equals_brute_force(spark, monkeypatch, expected, sent_rows):
     assert sorted((r.doc_id, r.n_shingles, r.component) for r in found.collect()) == expected
 
 
+def test_sketches_never_tell_more_than_the_difference():
+    draw = np.random.default_rng(9)
+    for _ in range(200):
+        shared, a, b = (draw.integers(0, 2**64, draw.integers(1, 900), dtype=np.uint64) for _ in range(3))
+        told = shingles.least_difference(shingles.sketch(np.append(shared, a)), shingles.sketch(np.append(shared, b)))
+        assert 0 < told <= len(a) + len(b)
+        assert shingles.least_difference(shingles.sketch(a), shingles.sketch(a[::-1])) == 0
+
+
 def test_no_documents(spark):
     assert shingles.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

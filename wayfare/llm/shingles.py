@@ -4,6 +4,7 @@ A document's set is its different runs of five words. Sets are ordered rarest sh
 with a Jaccard similarity of at least three quarters then share a shingle among the first quarter of
 each. Documents meet on those shingles only. Sizes and positions rule out most pairs that meet, counts of
 both sets by ranges of hashes bound how far they differ, and what is left is compared in full, once per pair.
+Before whole texts move to be compared, sketches that grow with the sets rule out nearly all others.
 
 Groups of near copies are joined without listing their pairs: each document is first compared with one
 leader that it meets, and later only with documents that aren't yet in its group. Equal texts count as one.
@@ -119,11 +120,32 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("id"), part.column("node"), pa.array(np.diff(bounds))], ["id", "node", "n_shingles"])
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """Whether an odd number of shingles fall on each bit of a power of two, at least two bits a shingle."""
+    size = 1 << max(6, (2 * len(hashes) - 1).bit_length())
+    places = (hashes >> np.uint64(32)).astype(np.int64) & (size - 1)
+    return np.packbits((np.bincount(places, minlength=size) & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles at least are in one of two sets only, by their sketches; the longer is folded to the other's length."""
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0) ^ a).sum())
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts that their sketches don't tell apart."""
+    for batch in batches:
+        differ = np.array([least_difference(a.as_buffer(), b.as_buffer()) for a, b in zip(batch.column("sketch"), batch.column("other_sketch"), strict=True)], np.int64)
+        size = batch.column("size").to_numpy().astype(np.int64) + batch.column("other_size").to_numpy()
+        yield batch.filter(pa.array(differ * (100 + LINKED) <= size * (100 - LINKED))).select(["a", "b"])
+
+
 def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text, whether an odd number of its shingles fall on each of some hundred bits.
 
     A bit differs between two texts only where one has a shingle that the other lacks, so two sets differ
-    by at least as many shingles as their bits do.
+    by at least as many shingles as their bits do. Sketches tell larger sets apart in the same way.
     """
     for batch in batches:
         for part in slices(batch, "text"):
@@ -133,7 +155,9 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.bitwise_xor.at(odd, (rows, (hashes >> np.uint64(32)).astype(np.int64) % (64 * BITS)), 1)
             bits = np.packbits(odd, axis=1).view(np.int64)
             sizes = pa.array(np.diff(bounds).astype(np.int32))
-            yield pa.record_batch([part.column("node"), sizes, *(pa.array(c) for c in bits.T.copy())], ["node", "size", *(f"bits{i}" for i in range(BITS))])
+            sketches = pa.array([sketch(hashes[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+            columns = ["node", "size", "sketch", *(f"bits{i}" for i in range(BITS))]
+            yield pa.record_batch([part.column("node"), sizes, sketches, *(pa.array(c) for c in bits.T.copy())], columns)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,10 +181,14 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, bits: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked. Texts are moved only for pairs that their bits don't tell apart."""
-    first = bits.select(F.col("node").alias("a"), *(F.col(c) for c in bits.columns if c != "node"))
-    second = bits.select(F.col("node").alias("b"), *(F.col(c).alias(f"other_{c}") for c in bits.columns if c != "node"))
-    pairs = write_table(pairs.join(first, "a").join(second, "b").where(_similar_bits()).select("a", "b"), "compared-documents")
+    """The pairs (a, b) of nodes that are linked. Texts are moved only for pairs that their bits and sketches don't tell apart."""
+
+    def beside(pairs: DataFrame, columns: list[str]) -> DataFrame:
+        first = bits.select(F.col("node").alias("a"), *columns)
+        return pairs.join(first, "a").join(bits.select(F.col("node").alias("b"), *(F.col(c).alias(f"other_{c}") for c in columns)), "b")
+
+    pairs = beside(pairs, ["size", *(f"bits{i}" for i in range(BITS))]).where(_similar_bits()).select("a", "b")
+    pairs = write_table(beside(pairs, ["size", "sketch"]).mapInArrow(_close, "a long, b long"), "compared-documents")
     joined = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     joined = joined.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return write_table(joined.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long"), "document-links")
@@ -187,7 +215,7 @@ def linked_texts(texts: DataFrame) -> DataFrame:
     asked = sent(write_table(postings.select("node").distinct(), "open-documents"), SENT_ROWS)
     texts = write_table(texts.join(asked, "node", "left_semi").dropDuplicates(["node"]), "open-texts")
     columns = [f"bits{i}" for i in range(BITS)]
-    bits = write_table(texts.mapInArrow(_bits, f"node long, size int, {', '.join(f'{c} long' for c in columns)}"), "document-bits")
+    bits = write_table(texts.mapInArrow(_bits, f"node long, size int, sketch binary, {', '.join(f'{c} long' for c in columns)}"), "document-bits")
     links = bits.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
     turn, joining = 0, True
     while joining:
@@ -195,7 +223,7 @@ def linked_texts(texts: DataFrame) -> DataFrame:
         found = _verified(pairs, texts, bits)
         links = write_table(links.union(found), "document-links")
         turn, joining = turn + 1, found.count() * 20 > pairs.count()
-    rest = _unresolved(postings, links).join(bits.drop("size"), "node")
+    rest = _unresolved(postings, links).join(bits.drop("size", "sketch"), "node")
     return components(links.union(_verified(_across(rest), texts, bits))).withColumnRenamed("id", "node")
 
 
