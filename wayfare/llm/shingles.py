@@ -163,9 +163,9 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of texts whose sets are similar enough."""
     for batch in batches:
-        for part in slices(batch, "text_b"):
+        for part in slices(batch, "other_text"):
             # each different text of the slice is cut into shingles once
-            both = pa.concat_arrays([part.column("text_a"), part.column("text_b")]).dictionary_encode()
+            both = pa.concat_arrays([part.column("text"), part.column("other_text")]).dictionary_encode()
             place = both.indices.to_numpy().reshape(2, -1).T
             bounds, hashes = shingle_sets(both.dictionary)
             spread = np.zeros((len(both.dictionary), RANGES), np.int32)
@@ -180,18 +180,20 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.filter(pa.array(linked)).select(["a", "b"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, bits: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked. Texts are moved only for pairs that their bits and sketches don't tell apart."""
+def _beside(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """Written pairs (a, b) with these columns of both nodes. The pairs go to the table, so that only rows they name are shuffled."""
+    pairs = sent(pairs, SENT_ROWS)
+    first = table.select(F.col("node").alias("a"), *columns).join(pairs, "a")
+    second = table.select(F.col("node").alias("b"), *(F.col(c).alias(f"other_{c}") for c in columns)).join(pairs, "b")
+    return first.join(second, ["a", "b"])
 
-    def beside(pairs: DataFrame, columns: list[str]) -> DataFrame:
-        first = bits.select(F.col("node").alias("a"), *columns)
-        return pairs.join(first, "a").join(bits.select(F.col("node").alias("b"), *(F.col(c).alias(f"other_{c}") for c in columns)), "b")
 
-    pairs = beside(pairs, ["size", *(f"bits{i}" for i in range(BITS))]).where(_similar_bits()).select("a", "b")
-    pairs = write_table(beside(pairs, ["size", "sketch"]).mapInArrow(_close, "a long, b long"), "compared-documents")
-    joined = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    joined = joined.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return write_table(joined.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long"), "document-links")
+def _verified(pairs: DataFrame, texts: DataFrame, bits: DataFrame) -> DataFrame:
+    """The written pairs (a, b) of nodes that are linked. Texts are moved only for pairs that their bits and sketches don't tell apart."""
+    pairs = _beside(pairs, bits, ["size", *(f"bits{i}" for i in range(BITS))]).where(_similar_bits()).select("a", "b")
+    pairs = _beside(write_table(pairs, "similar-bits"), bits, ["size", "sketch"]).mapInArrow(_close, "a long, b long")
+    joined = _beside(write_table(pairs, "compared-documents"), texts, ["text"])
+    return write_table(joined.mapInArrow(_compared, "a long, b long"), "document-links")
 
 
 def _similar_bits() -> Column:
