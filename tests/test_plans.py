@@ -47,3 +47,18 @@ def test_user_metrics_reads_sessions_once_and_aggregates_the_cohort_once(spark,
     assert any("cohort_users" in line for line in locations)
     # Consumers of the groups table: trip rows, hot trips, cancelling rows, browsing rows.
     assert sum("user_trip_groups" in line for line in locations) <= 5
+
+
+def test_demographics_read_sessions_and_users_only(spark, data_dir):
+    for job in (jobs.working_age, jobs.user_demographics):
+        plan = plan_of(job(spark, os.path.join(data_dir, "sf0.01")))
+        assert "users.parquet" in plan and "flights.parquet" not in plan and "hotels.parquet" not in plan
+
+
+def test_only_trips_of_the_cohort_meet_the_trip_table(spark, data_dir):
+    tables = read_travel_tables(spark, os.path.join(data_dir, "sf0.01"))
+    metrics = user_metrics(tables, DEFAULT_CONFIG)
+    (folder,) = {f.rsplit("/", 1)[0] for f in metrics.inputFiles() if "/cohort_trips-" in f}
+    trips = spark.read.parquet(folder)
+    assert trips.count() > 0
+    assert trips.join(metrics, "user_id", "left_anti").count() == 0

@@ -21,7 +21,7 @@ from wayfare.plans import cohort as cohort_plan
 from wayfare.plans import sessions as session_plan
 from wayfare.plans.population import SCALED, THRESHOLD_COLUMNS
 from wayfare.plans.trips import flight_features, stay_features
-from wayfare.plans.users import FEATURE_COLUMNS, METRIC_COLUMNS, user_metrics
+from wayfare.plans.users import FEATURE_COLUMNS, METRIC_COLUMNS, demographics, is_working_age, user_metrics
 from wayfare.sources.schemas import REPORT
 from wayfare.sources.sinks import new_table_path, write_csv_report, write_table
 from wayfare.sources.tables import distinct_sessions, read_table, read_travel_tables
@@ -151,7 +151,7 @@ def join_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trip_cancelled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cohort sessions whose trip is cancelled by any cohort session."""
-    return session_plan.trip_cancelled(read_travel_tables(spark, base_dir), CONFIG)
+    return session_plan.trip_cancelled(read_table(spark, base_dir, "sessions"), CONFIG)
 
 
 def clean_nights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,7 +318,8 @@ def spend_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cohort user's marital, family and age attributes."""
-    return _metrics(spark, base_dir).select("user_id", "is_married", "has_children", "age")
+    people = read_table(spark, base_dir, "users").select("user_id", "married", "has_children", "birthdate")
+    return active_users(spark, base_dir).join(people, "user_id", "left").select("user_id", *demographics(CONFIG))
 
 
 def signup_to_last_booking(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,7 +339,7 @@ def user_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def working_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cohort users of working age."""
-    return _features(spark, base_dir).select("user_id", "is_working_age")
+    return user_demographics(spark, base_dir).select("user_id", is_working_age(F.col("age"), CONFIG))
 
 
 def new_customer(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wayfare.functions import columns as C
 from wayfare.operators.joins import lookup_join
 from wayfare.plans import cohort as cohort_plan
 from wayfare.plans.trips import TRIP_FEATURES, trip_table
-from wayfare.plans.users import active_from_groups, cohort_cancelled_trips, user_trip_groups
+from wayfare.plans.users import active_from_groups, cohort_cancelled_trips
 from wayfare.sources.sinks import write_table
 from wayfare.sources.tables import TravelTables
 
@@ -33,6 +33,18 @@ SESSION_FEATURE_COLUMNS = [
 ]
 
 
+# Session columns that the cohort and its cancellations depend on, and those of all session features.
+COHORT_INPUT_COLUMNS = ["session_id", "user_id", "trip_id", "session_start", "cancellation"]
+FEATURE_INPUT_COLUMNS = [
+    *COHORT_INPUT_COLUMNS,
+    "session_end",
+    "flight_booked",
+    "hotel_booked",
+    "flight_discount_amount",
+    "hotel_discount_amount",
+]
+
+
 def cohort_trip_facts(since: DataFrame, config: SegmentationConfig) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Small tables about the cohort, all read from one written (user, trip) aggregate.
 
@@ -41,7 +53,12 @@ def cohort_trip_facts(since: DataFrame, config: SegmentationConfig) -> tuple[Dat
     one-row flag: 1 when a cohort session without a trip has ``cancellation`` true. The
     session-grain rows are then joined once per key and never recomputed for these facts.
     """
-    groups = write_table(user_trip_groups(since), "user_trip_groups")
+    groups = (
+        since.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "trip_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.max(C.flag(F.col("cancellation"))).alias("has_cancel"))
+    )
+    groups = write_table(groups, "user_trip_groups")
     active = write_table(active_from_groups(groups, config), "cohort_users")
     trip_groups = groups.where(F.col("trip_id").isNotNull())
     cancelled = cohort_cancelled_trips(trip_groups, active, config).withColumn("trip_cancelled", F.lit(1))
@@ -76,14 +93,15 @@ def with_trip_cancelled(sessions: DataFrame, null_flag: DataFrame) -> DataFrame:
 
 
 def enriched_cohort_sessions(tables: TravelTables, config: SegmentationConfig) -> DataFrame:
-    """Cohort sessions joined to their user and trip, with all raw columns still present.
+    """Cohort sessions joined to their user and trip, with the session columns that features need.
 
     The session rows shuffle twice: once on ``user_id`` for the cohort and the user's attributes
     (merged into one keyed table), once on ``trip_id`` for the flight, stay and cancellation
     (merged likewise). Heavy users and trips take the broadcast side of ``lookup_join``.
     """
-    since = cohort_plan.distinct_sessions_since(tables.sessions, config)
-    active, cancelled, hot_trips, null_flag = cohort_trip_facts(since, config)
+    narrow = cohort_plan.distinct_sessions_since(tables.sessions.select(*COHORT_INPUT_COLUMNS), config)
+    active, cancelled, hot_trips, null_flag = cohort_trip_facts(narrow, config)
+    since = cohort_plan.distinct_sessions_since(tables.sessions.select(*FEATURE_INPUT_COLUMNS), config)
     people = active.join(tables.users.select("user_id", *USER_FEATURES), "user_id", "left")
     cohort_rows = lookup_join(
         since,
@@ -141,13 +159,13 @@ def session_features(tables: TravelTables, config: SegmentationConfig) -> DataFr
     )
 
 
-def trip_cancelled(tables: TravelTables, config: SegmentationConfig) -> DataFrame:
+def trip_cancelled(sessions: DataFrame, config: SegmentationConfig) -> DataFrame:
     """``session_id, trip_id, trip_was_cancelled`` of every cohort session.
 
     Only the cohort's own cancelling sessions count, so a trip booked before the cutoff and
     cancelled after it is marked on the cancelling row alone.
     """
-    since = cohort_plan.distinct_sessions_since(tables.sessions, config)
+    since = cohort_plan.distinct_sessions_since(sessions.select(*COHORT_INPUT_COLUMNS), config)
     active, cancelled, hot_trips, null_flag = cohort_trip_facts(since, config)
     cohort_rows = cohort_plan.cohort_sessions(since.select("session_id", "user_id", "trip_id"), active, config)
     marked = lookup_join(

@@ -5,9 +5,9 @@ row per (user, trip) and one row per user for browsing; only the (user, trip) ro
 table, and browsing rows, the bulk of all sessions, never join anything. Because a trip's flight
 and stay are the same on each of its sessions, every per-session sum the segmentation needs
 (seats, bags, rooms, nights, spend, distance) is the trip's value times a count or a sum of
-discount factors over the trip's sessions. The cohort test (``total_sessions`` above the minimum)
-is applied on the per-user result; only the cancellation flag needs the cohort earlier, and it is
-computed from the small set of cancelling (user, trip) rows.
+discount factors over the trip's sessions. Trips of users outside the cohort are dropped before they
+meet the trip table; their browsing rows go with the cohort test (``total_sessions`` above the
+minimum) on the per-user result.
 
 All sums are over exact values (integers, decimals, microseconds), so they do not depend on row
 order or partitioning.
@@ -15,7 +15,7 @@ order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.config import SegmentationConfig
@@ -223,8 +223,19 @@ def user_totals(
     # The cohort feeds several joins and their hot-key lists; written once, it is aggregated once
     # (pruned copies of one aggregate do not share an exchange).
     active = write_table(active_from_groups(groups, config), "cohort_users")
-    trip_groups = groups.where(F.col("trip_id").isNotNull())
-    trips = trip_table(tables.flights, tables.hotels, cohort_cancelled_trips(trip_groups, active, config))
+    # Only the cohort's trips go on to the trip join.
+    trip_groups = lookup_join(
+        groups.where(F.col("trip_id").isNotNull()),
+        active,
+        "user_id",
+        ["num_sessions"],
+        how="inner",
+        hot_keys=cohort_plan.hot_users(active, config),
+        spread_by=["trip_id"],
+    )
+    trip_groups = write_table(trip_groups.drop("num_sessions"), "cohort_trips")
+    cancelled = trip_groups.where("has_cancel = 1").select("trip_id").distinct()
+    trips = trip_table(tables.flights, tables.hotels, cancelled)
     enriched = lookup_join(
         trip_groups,
         trips,
@@ -282,6 +293,19 @@ def user_totals(
     return totals.where(F.col("total_sessions") > config.min_sessions)
 
 
+def demographics(config: SegmentationConfig) -> list[Column]:
+    """``is_married``, ``has_children`` and ``age`` of rows joined to their user."""
+    return [
+        C.flag(F.col("married")).alias("is_married"),
+        C.flag(F.col("has_children")).alias("has_children"),
+        C.age_on("birthdate", config.age_as_of).alias("age"),
+    ]
+
+
+def is_working_age(age: Column, config: SegmentationConfig) -> Column:
+    return C.flag(age.between(config.working_age_min, config.working_age_max)).alias("is_working_age")
+
+
 def user_metrics(
     tables: TravelTables,
     config: SegmentationConfig,
@@ -315,11 +339,9 @@ def user_metrics(
         "total_hotel_cost",
         "total_flight_cost",
         "combined_bookings",
-        C.flag(F.col("married")).alias("is_married"),
-        C.flag(F.col("has_children")).alias("has_children"),
         F.datediff(F.col("last_kept_booking"), F.col("sign_up_date")).alias("days_since_signup_to_last_booking"),
-        C.age_on("birthdate", config.age_as_of).alias("age"),
-    )
+        *demographics(config),
+    ).select(*METRIC_COLUMNS)
 
 
 def user_features(metrics: DataFrame, frequent_flyer_threshold: float | None, config: SegmentationConfig) -> DataFrame:
@@ -336,7 +358,7 @@ def user_features(metrics: DataFrame, frequent_flyer_threshold: float | None, co
         "has_children",
         "is_married",
         "total_nights",
-        C.flag(F.col("age").between(config.working_age_min, config.working_age_max)).alias("is_working_age"),
+        is_working_age(F.col("age"), config),
         C.flag(F.col("days_since_signup_to_last_booking") <= config.new_customer_days).alias("is_new_customer"),
         "total_sessions",
         C.ratio("total_page_clicks", "total_sessions").alias("avg_page_clicks_per_session"),
