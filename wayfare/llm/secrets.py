@@ -1,10 +1,10 @@
 """Secrets in texts: known credential formats, and literals that flow into names of secrets.
 
 The scan reads source and configuration syntax (``name = "literal"``, ``name: literal``,
-``"name": "literal"``, ``name = PART + "literal"``) into pairs of a name and its literals. A name
-assigned from other names takes over their literals, so a key built from constants is found where
-its parts are written. A literal is reported when the name it reaches is that of a secret and its
-characters look like a secret's rather than a word's or a placeholder's.
+``name: type = b"literal"``, ``"name": "literal"``, ``name = PART + "literal"``) into pairs of a
+name and its literals. A name assigned from other names takes over their literals, so a key built
+from constants is found where its parts are written. A literal is reported when the name it reaches
+is that of a secret and its characters look like a secret's rather than a word's or a placeholder's.
 """
 
 from __future__ import annotations
@@ -32,10 +32,28 @@ SENSITIVE = {
     "credentials": 0.9, "apikey": 1.0, "private": 0.7, "auth": 0.7, "signing": 0.6, "key": 0.6, "dsn": 0.6, "salt": 0.5,
 }
 _HINT = re.compile("|".join(SENSITIVE), re.I | re.A)
-_LITERAL = r""""[^"\n]*"|'[^'\n]*'"""
+#: Letters that may stand before a quote: ``b"..."``, ``rb'...'``, ``r#"..."#``, ``$"..."``.
+_PREFIX = r"(?:(?i:br|rb|fr|rf|[bfru])#{0,3}|[$@]{1,2})?"
+_LITERAL = rf"""{_PREFIX}(?:"[^"\n]*"|'[^'\n]*')"""
 _OPERAND = rf"(?:{_LITERAL}|[A-Za-z0-9_$][A-Za-z0-9_$./+=~-]*)"
+
+
+def _type() -> str:
+    """Types as in ``str``, ``Optional[str]``, ``string | null``, ``&'static str``, ``[u8; 16]`` and ``[]byte``."""
+    inner = r"""[^\[\]<>="\n]{0,79}"""
+    brackets = rf"[\[<]{inner}[\]>]"
+    for _ in range(2):
+        brackets = rf"[\[<]{inner}(?:{brackets}{inner}){{0,3}}[\]>]"
+    # digits only as a width in bits, so that a value isn't taken for a type
+    word = r"[A-Za-z_](?:[A-Za-z_.]|::){0,79}(?:8|16|32|64)?"
+    one = rf"(?:&(?:'\w{{1,20}}\x20)?(?:mut\x20)?|\*)?(?:{word}(?:{brackets})?|{brackets}(?:{word})?)\??"
+    return rf"{one}(?:[\x20\t]*\|[\x20\t]*{one}){{0,4}}"
+
+
+#: ``: type =`` and ``string =``; close to the type, an equals sign may be the end of a value unless a quote follows.
+_TYPED = rf"""[?!]?[\x20\t]*:[\x20\t]*{_type()}(?:[\x20\t]+=(?!=)|=(?=[\x20\t]*{_PREFIX}["']))|[\x20\t]+(?:\[[0-9.]*\]|\*)*(?:string|byte|rune|uint8)[\x20\t]*=(?!=)"""
 _PAIR = re.compile(
-    rf"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{{0,79}})["']?[\x20\t]*(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*(?P<value>{_OPERAND}(?:[\x20\t]*\+[\x20\t]*{_OPERAND})*)""",
+    rf"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{{0,79}})(?:{_TYPED}|["']?[\x20\t]*(?::=|=>|=(?!=)|:(?![:/])))[\x20\t]*(?P<value>{_OPERAND}(?:[\x20\t]*\+[\x20\t]*{_OPERAND})*)""",
     re.A,
 )
 _PART = re.compile(_OPERAND, re.A)
@@ -65,8 +83,8 @@ def _literals(text: str, threshold: float) -> dict[tuple[int, int], float]:
         reached: list[tuple[int, int]] = []
         for part in _PART.finditer(text, *pair.span("value")):
             start, end = part.span()
-            if text[start] in "\"'":
-                reached.append((start + 1, end - 1))
+            if text[end - 1] in "\"'":
+                reached.append((text.index(text[end - 1], start) + 1, end - 1))
             else:
                 reached += constants.get(part[0], [(start, end)])
         reached = list(dict.fromkeys(reached))
