@@ -2,12 +2,15 @@
 
 E-mail addresses, network addresses, payment cards and phone numbers are always reported; account
 numbers, identity numbers and birth dates only when their score, raised by words such as "iban"
-or "born" just before them, reaches a threshold.
+or "born" near them, reaches a threshold. In a list or a column, the words near one item or in the
+heading count for the items that follow.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +31,7 @@ _BIRTH = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3]?
 _DIGIT = re.compile("[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]+")
 
-#: Score of a span by itself, and the words before it that raise the score.
+#: Score of a span by itself, and the words near it that raise the score.
 CONTEXT = {
     "email": (0.9, "mail contact write"), "ip": (0.6, "ip address host server client"),
     "card": (0.8, "card visa mastercard credit payment"), "phone": (0.7, "phone tel call mobile fax"),
@@ -37,6 +40,11 @@ CONTEXT = {
 }
 _CONTEXT = {k: re.compile(rf"\b(?:{'|'.join(words.split())})", re.I) for k, (_, words) in CONTEXT.items()}
 WINDOW = 40
+_QUOTED = re.compile(r'"[^"\n]*"')
+_DELIMITER = re.compile(r"[\t|;,\x20]")
+_WORD = re.compile(r"[^\W\d_]+")
+#: Small words that may stand between two items of a list, besides names.
+_JOINS = frozenset("and or und oder et ou y o e de di la van der von".split())
 
 
 def luhn(digits: str) -> bool:
@@ -94,15 +102,66 @@ def _numbers(text: str) -> list[tuple[str, int, int]]:
     return found + [("birth", *m.span()) for m in _BIRTH.finditer(text)]
 
 
+class _Tables:
+    """Successive lines with equally many of one delimiter; the first of them may be a heading."""
+
+    def __init__(self, text: str) -> None:
+        self.text = _QUOTED.sub(lambda m: _DELIMITER.sub("_", m[0]), text)
+        self.starts: list[int] = []
+        self.tables: list[tuple[int, str, list[str]]] = []
+        self.counted = (-1, 0)
+        start, top, delimiter, heading = 0, 0, "", [""]
+        for line in self.text.split("\n"):
+            if not delimiter or line.count(delimiter) != len(heading) - 1:
+                top, delimiter = start, next((d for d in "\t|;, " if d in line), "")
+                heading = line.split(delimiter) if delimiter else [line]
+            self.starts.append(start)
+            self.tables.append((top, delimiter, heading))
+            start += len(line) + 1
+
+    def cell(self, at: int) -> tuple[int, tuple[int, int], str]:
+        """Start of the line, the column (start of its table and number), and what stands at the column's top."""
+        line = bisect_right(self.starts, at) - 1
+        start, (top, delimiter, heading) = self.starts[line], self.tables[line]
+        # places come in order, so each piece of a long line is counted once
+        seen, number = self.counted if start <= self.counted[0] <= at else (start, 0)
+        number += self.text.count(delimiter, seen, at) if delimiter else 0
+        self.counted = at, number
+        return start, (top, number), heading[number].replace("_", " ")
+
+
+def _in_list(between: str) -> bool:
+    """Whether only separators, numbers and names part two items."""
+    return len(between) <= WINDOW and all(not w[0].islower() or w in _JOINS for w in _WORD.findall(between))
+
+
+def _with_context(text: str, found: list[tuple[str, int, int]], threshold: float) -> Iterator[tuple[str, int, int, bool]]:
+    """The spans, by start within each kind, and whether words near them, their list or their column tell the kind."""
+    tables = None
+    last: dict[str, int] = {}
+    columns: dict[tuple[str, tuple[int, int]], int] = {}
+    for kind, start, end in found:
+        context = _CONTEXT[kind]
+        near = bool(context.search(text, max(0, start - WINDOW), start) or context.search(text, end, end + WINDOW))
+        if CONTEXT[kind][0] < threshold and kind not in BASE_KINDS:
+            near = near or kind in last and _in_list(text[last[kind] : start])
+            tables = tables or _Tables(text)
+            line, column, heading = tables.cell(start)
+            near = near or columns.get((kind, column), line) < line or column[0] < line and bool(context.search(heading))
+            if near:
+                last[kind] = end
+                columns.setdefault((kind, column), line)
+        yield kind, start, end, near
+
+
 def personal_data_in(text: str, threshold: float = 0.6) -> list[Span]:
     """All spans of one text by start, then kind."""
     found = [("email", a, b) for a, b in _emails(text)]
     if _DIGIT.search(text):
         found += _numbers(text)
     spans = []
-    for kind, start, end in found:
-        near = _CONTEXT[kind].search(text, max(0, start - WINDOW), start)
-        score = min(1.0, CONTEXT[kind][0] + 0.5 * bool(near))
+    for kind, start, end, near in _with_context(text, found, threshold):
+        score = min(1.0, CONTEXT[kind][0] + 0.5 * near)
         if kind in BASE_KINDS or score >= threshold:
             spans.append(Span(kind, start, end, score))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
