@@ -130,6 +130,6 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is by word frequencies alone and by the word-pair model, which a seventh is held out from."""
+    """How likely each document is by word frequencies alone and by the n-gram model, which a seventh is held out from."""
     scored = ngram_model.score(_table(spark, folder, "documents"), _fold("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
