@@ -39,6 +39,16 @@ def test_lattice_points():
     assert (embeddings.nearest_e8(points / 2) == points).all()
 
 
+def test_pairs_at_the_threshold_meet():
+    draw = np.random.default_rng(4)
+    s = embeddings.Settings()
+    a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in draw.standard_normal((2, 4000, 64)))
+    b -= (a * b).sum(1, keepdims=True) * a
+    near = s.cosine * a + (1 - s.cosine**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    met = (embeddings.cells(a, s)[:, :, None] == embeddings.cells(near, s)[:, None, :]).any((1, 2))
+    assert met.mean() > 0.99
+
+
 def check(spark, rows, settings=embeddings.Settings()):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, node string")
     found = {r.vec_id: r for r in embeddings.near_duplicates(table, settings).collect()}

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: lattice hashing finds pairs, their cosine decides.
 
 Each table projects unit vectors at random to two times eight dimensions and takes the nearest points
-of the lattice E8 as a cell; a vector is also put into the cell across its nearest wall. Vectors that
-meet in a cell are compared. Large cells are cut into blocks that are compared two by two, and tasks
+of the lattice E8 as a cell; a vector is also put into the cells across the nearest wall of one of the
+two lattices. Vectors that meet in a cell are compared. Large cells are cut into blocks that are compared two by two, and tasks
 return how many links each vector has and a tree of each linked group, never the pairs.
 """
 
@@ -51,17 +51,17 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
 
 
 def cells(unit: np.ndarray, s: Settings) -> np.ndarray:
-    """The cells of each row: in every table its own and the one across the nearest wall."""
+    """The cells of each row: in every table its own, and for each lattice the one across the nearest wall of it alone."""
     draw = np.random.default_rng(s.seed)
     found = []
     for table in range(s.tables):
-        own = neighbour = np.full(len(unit), table + 1, np.uint64)
-        for _ in range(s.lattices):
+        places = [np.full(len(unit), table + 1, np.uint64) for _ in range(1 + s.lattices)]
+        for lattice in range(s.lattices):
             x = unit @ draw.standard_normal((unit.shape[1], 8)) / s.width + draw.uniform(0, 1, 8)
             point = nearest_e8(x)
             across = nearest_e8(point / 2 + 1.5 * (x - point / 2))
-            own, neighbour = _joined(own, point), _joined(neighbour, across)
-        found += [own, neighbour]
+            places = [_joined(cell, across if k == lattice + 1 else point) for k, cell in enumerate(places)]
+        found += places
     return np.stack(found, 1)
 
 
@@ -88,8 +88,9 @@ def _placed(s: Settings):
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
                 found = cells(matrix(part.column("vector")), s)
-                # a vector whose two cells of a table are one is put there once
-                at = np.flatnonzero(np.append(np.ones((len(found), 1), bool), np.diff(found.view(np.int64), axis=1) != 0, axis=1).ravel())
+                # a vector whose cells of a table are partly one is put there once
+                found = np.sort(found, axis=1)
+                at = np.flatnonzero(np.append(np.ones((len(found), 1), bool), found[:, 1:] != found[:, :-1], axis=1).ravel())
                 rows = part.take(pa.array(at // found.shape[1]))
                 yield pa.record_batch([pa.array(found.view(np.int64).ravel()[at]), *rows.columns], ["cell", *rows.schema.names])
 
@@ -114,7 +115,7 @@ def _linked(s: Settings):
         if not len(used):
             return None
         near, node, copies = near[np.ix_(used, used)], rows.column("node").to_numpy()[used], rows.column("copies").to_numpy()[used]
-        cell, own = rows.column("cell")[0].as_py(), cells(x[used], s).view(np.int64).reshape(len(used), s.tables, 2)
+        cell, own = rows.column("cell")[0].as_py(), cells(x[used], s).view(np.int64).reshape(len(used), s.tables, 1 + s.lattices)
         links = np.zeros(len(used), np.int64)
         a, b = np.nonzero(np.triu(near))
         for i in range(0, len(a), 50_000):
