@@ -39,16 +39,20 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "wayfare-tables", f"{safe}-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
+def write_table(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the work folder and return it read back.
 
+    ``partition_by`` names columns whose values become folders, so that later filters on them read only those.
+
     Reading back cuts the lineage: later jobs start from the written files instead of recomputing
     the plan, and a lost executor costs only its own tasks.
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    # folders alone don't say what columns an empty table has
+    reader = spark.read.schema(df.schema) if partition_by else spark.read
+    return reader.parquet(path)
 
 
 def write_csv_report(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
