@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import embeddings, hosts, mixing, ngram_model, passages, pii, secrets, shingles, token_files, toxicity
+from wayfare.llm import embeddings, hosts, mixing, ngram_model, passages, pii, quality, secrets, shingles, token_files, toxicity
 from wayfare.llm.spans import counted, listed, of_kinds
 from wayfare.sources.sinks import new_table_path
 
@@ -133,3 +133,11 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is by word frequencies alone and by the n-gram model, which a seventh is held out from."""
     scored = ngram_model.score(_table(spark, folder, "documents"), _fold("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is worth keeping: by its own counts, then by what is left of it without lines its source repeats."""
+    judged = quality.judge(_table(spark, folder, "documents"))
+    names = {"n_words": "words", "word_chars": "word_chars", "n_symbols": "symbols", "n_dup_lines": "dup_lines", "n_repeat_words": "repeat_words"}
+    counts = (F.col("counts")[part].cast("long").alias(name) for name, part in names.items())
+    return judged.select("doc_id", *counts, "base_failed", "kept", "shared_words")
