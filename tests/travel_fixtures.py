@@ -9,7 +9,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.sources import schemas
 
@@ -42,6 +42,11 @@ def user(user_id, **kw):
     return {"user_id": user_id, **USER_DEFAULTS, **kw}
 
 
+def session(session_id, user_id, start, minutes=10, **kw):
+    end = start and start + dt.timedelta(minutes=minutes)
+    return {"session_id": session_id, "user_id": user_id, "session_start": start, "session_end": end, **SESSION_DEFAULTS, **kw}
+
+
 def daily_sessions(user_id, n, first=dt.datetime(2023, 2, 1, 9, 0), minutes=10, **kw):
     """``n`` sessions of ``minutes`` minutes, one a day from ``first``."""
     out = []
@@ -99,10 +104,14 @@ def _frame(spark: SparkSession, rows, schema):
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
 
 
-def write_tables(spark: SparkSession, folder: str, users=(), sessions=(), flights=(), hotels=()) -> str:
-    """Write the four tables into ``folder`` as ``<name>.parquet``; return ``folder``."""
-    for name, rows in (("users", users), ("sessions", sessions), ("flights", flights), ("hotels", hotels)):
-        _frame(spark, list(rows), schemas.TABLES[name]).coalesce(1).write.parquet(
-            os.path.join(folder, f"{name}.parquet")
-        )
+def table(spark: SparkSession, name: str, rows) -> DataFrame:
+    """One of the raw tables, made of ``rows``."""
+    return _frame(spark, list(rows), schemas.TABLES[name])
+
+
+def write_tables(spark: SparkSession, folder: str, users=(), sessions=(), flights=(), hotels=(), session_deliveries=()) -> str:
+    """Write the tables into ``folder`` as ``<name>.parquet``; return ``folder``."""
+    given = dict(users=users, sessions=sessions, flights=flights, hotels=hotels, session_deliveries=session_deliveries)
+    for name, rows in given.items():
+        table(spark, name, rows).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder

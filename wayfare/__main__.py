@@ -1,4 +1,4 @@
-"""Run one segmentation job from the command line and write its result.
+"""Run one job from the command line and write its result.
 
     python -m wayfare segment_report /data/travel --out /data/reports/segments --format csv
     python -m wayfare segment_report_for_period /data/travel --cutoff 2023-03-01 --min-sessions 10 \
@@ -18,13 +18,13 @@ import inspect
 from pyspark.sql import SparkSession
 
 from wayfare.config import apply_cluster_settings
-from wayfare.jobs import segmentation
+from wayfare.jobs import customers, segmentation
 from wayfare.streaming import jobs as streaming_jobs
 
 
 def _jobs() -> dict:
     out = {}
-    for module in (segmentation, streaming_jobs):
+    for module in (segmentation, customers, streaming_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

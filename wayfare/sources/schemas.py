@@ -68,7 +68,16 @@ HOTELS = T.StructType(
     ]
 )
 
-TABLES = {"users": USERS, "sessions": SESSIONS, "flights": FLIGHTS, "hotels": HOTELS}
+# One delivery of one session: its columns, and when they arrived.
+SESSION_DELIVERIES = T.StructType([*SESSIONS.fields, T.StructField("received_at", T.TimestampNTZType())])
+
+TABLES = {
+    "users": USERS,
+    "sessions": SESSIONS,
+    "flights": FLIGHTS,
+    "hotels": HOTELS,
+    "session_deliveries": SESSION_DELIVERIES,
+}
 
 # Key of each table; the key of sessions identifies repeated deliveries of one session.
 KEYS = {"users": "user_id", "sessions": "session_id", "flights": "trip_id", "hotels": "trip_id"}
