@@ -18,13 +18,13 @@ import inspect
 from pyspark.sql import SparkSession
 
 from wayfare.config import apply_cluster_settings
-from wayfare.jobs import customers, segmentation
+from wayfare.jobs import customers, segmentation, segments
 from wayfare.streaming import jobs as streaming_jobs
 
 
 def _jobs() -> dict:
     out = {}
-    for module in (segmentation, customers, streaming_jobs):
+    for module in (segmentation, segments, customers, streaming_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.config import DEFAULT_CONFIG
-from wayfare.plans import deliveries, inactivity, ledger, places, visits
+from wayfare.plans import deliveries, inactivity, ledger, places, suggestions, visits
 from wayfare.sources.sinks import new_table_path, write_table
 from wayfare.sources.tables import distinct_sessions, read_table
 
@@ -81,3 +81,9 @@ def nearby_destinations(spark: SparkSession, base_dir: str, reach_km: float = 10
 def inactivity_risk(spark: SparkSession, base_dir: str, at: dt.datetime = dt.datetime(2023, 5, 1)) -> DataFrame:
     """How likely each recent customer is to start no session in the 90 days from ``at``."""
     return inactivity.inactivity_risk(read_table(spark, base_dir, "sessions"), at, CONFIG.cutoff)
+
+
+def destination_suggestions(spark: SparkSession, base_dir: str, at: dt.datetime = dt.datetime(2023, 5, 1)) -> DataFrame:
+    """Five destinations for each recent customer who hasn't booked them yet, for deal offers and price alerts."""
+    tables = (read_table(spark, base_dir, n) for n in ("users", "sessions", "flights"))
+    return suggestions.suggest_destinations(*tables, at, CONFIG.cutoff)

@@ -122,13 +122,13 @@ def segment_profiles(labelled: DataFrame) -> DataFrame:
     return labelled.select(*PROFILE_COLUMNS)
 
 
-def segment_summary(profiles: DataFrame) -> DataFrame:
-    """Users and plain per-user means per segment.
+def segment_summary(profiles: DataFrame, *within: str) -> DataFrame:
+    """Users and plain per-user means per segment, within each value of the columns ``within`` if any are given.
 
     Means are taken over fixed-point decimals, so they do not depend on the order in which
     partial sums meet.
     """
-    return profiles.groupBy("segment").agg(
+    return profiles.groupBy(*within, "segment").agg(
         F.count(F.lit(1)).alias("user_count"),
         *[
             F.avg(F.col(src).cast("decimal(30,12)")).cast("double").alias(name)
