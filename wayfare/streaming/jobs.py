@@ -3,48 +3,66 @@
 Session files arrive in a folder; users, flights and hotels are read whole. Each job reads the
 sessions as a file stream under the declared schema and keeps its progress in a checkpoint
 folder, so a stopped job resumes where it left off without losing or double-counting sessions.
+What a batch changes is merged by key into a stored table (``wayfare.sources.keyed``), cut by customer, so
+a batch rewrites the parts of the customers it concerns; merging a replayed batch again changes nothing.
 
 * ``active_users_stream`` keeps per-user counts of distinct sessions in streaming state. A
   repeated delivery is recognised by its ``session_id`` however late it comes (no watermark drops
   late rows), so the state holds every session id seen since the cutoff, spread over the state
-  store partitions by ``session_id``. After each batch the current cohort is written.
+  store partitions by ``session_id``.
 * ``segment_report_stream`` keeps the per-(user, trip) aggregate of distinct sessions in
   streaming state, next to the session ids. The thresholds move with every user, so after each
-  batch the report is recomputed, but from the current groups rather than the raw sessions.
-* ``session_features_stream`` has one output row per session and a later cancellation changes
-  earlier rows, so each batch appends its raw rows to a session store and recomputes the features
-  from the store with the batch job.
-
-Every write of batch ``b`` goes to its own folder ``.../batch=b``, replaced as a whole when the
-batch is replayed after a restart, so replays are idempotent. The current result is the folder of
-the highest batch.
+  batch the report is recomputed, but from the stored groups rather than the raw sessions.
+* ``session_features_stream`` has one output row per session. A new session changes the earlier rows of its
+  user, and those of the trips it cancels; features are worked out again for those users only.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfare.config import DEFAULT_CONFIG, SegmentationConfig
 from wayfare.functions.columns import ntz
 from wayfare.plans import report
 from wayfare.plans import sessions as session_plan
+from wayfare.plans.cohort import active_users, sessions_since
+from wayfare.plans.deliveries import session_store
 from wayfare.plans.users import GROUP_INPUT_COLUMNS, user_trip_groups
 from wayfare.sources import schemas
-from wayfare.sources.sinks import new_table_path
-from wayfare.sources.tables import TravelTables, read_table
+from wayfare.sources.keyed import KeyedTable
+from wayfare.sources.sinks import new_table_path, write_table
+from wayfare.sources.tables import TravelTables, distinct_sessions, read_table
 
 CONFIG = DEFAULT_CONFIG
 
-SESSION_FEATURES_DDL = (
+#: Into how many parts customers are dealt in the stored results.
+PARTS = 64
+
+SESSION_FEATURES = T.StructType.fromDDL(
     "session_id string, user_id bigint, trip_id string, num_sessions bigint, nights_cleaned int, "
     "trip_was_cancelled int, minutes_in_session double, is_weekday_trip int, age int, "
     "travel_distance_km double, flight_cost_per_person double, has_combined_booking int, hotel_cost double"
 )
 
 
+def _by_customer() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(PARTS))
+
+
+def user_counts(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored session count of every user."""
+    return KeyedTable(spark, path, T.StructType.fromDDL("user_id bigint, num_sessions bigint"), "user_id", _by_customer())
+
+
+def feature_store(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored features of the cohort's sessions."""
+    return KeyedTable(spark, path, SESSION_FEATURES, "session_id", _by_customer())
+
+
 def session_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sessions arriving as Parquet files under ``source``, read with the declared schema."""
     reader = spark.readStream.schema(schemas.SESSIONS)
@@ -62,6 +80,12 @@ def _batch_dir(path: str, batch_id: int) -> str:
     return os.path.join(path, f"batch={batch_id}")
 
 
+def _run(changes: DataFrame, mode: str, checkpoint: str, write_batch) -> None:
+    """Hand every batch that is available to ``write_batch`` and stop."""
+    writer = changes.writeStream.outputMode(mode).foreachBatch(write_batch)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def run_active_users_stream(
     spark: SparkSession,
     source: str,
@@ -70,7 +94,7 @@ def run_active_users_stream(
     config: SegmentationConfig = CONFIG,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every session file available under ``source`` and stop."""
+    """Process every session file available under ``source`` and stop; ``output`` is the folder of ``user_counts``."""
     counts = (
         session_stream(spark, source, max_files_per_trigger)
         .where(F.col("session_start") >= ntz(config.cutoff))
@@ -79,62 +103,51 @@ def run_active_users_stream(
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("num_sessions"))
     )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("num_sessions") > config.min_sessions).write.mode("overwrite").parquet(
-            _batch_dir(output, batch_id)
-        )
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(counts, "update", checkpoint, lambda batch, _: user_counts(spark, output).merge(batch))
 
 
-def _store_batch(batch: DataFrame, store: str, batch_id: int, config: SegmentationConfig) -> None:
-    """Append the raw rows of one batch to the session store (idempotent per batch)."""
-    batch.where(F.col("session_start") >= ntz(config.cutoff)).write.mode("overwrite").parquet(
-        _batch_dir(store, batch_id)
-    )
+def _with_shared_trips(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """``users``, and all who have a session of one of their trips."""
+    trips = sessions.join(users, "user_id", "left_semi").where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
+    return write_table(users.union(sessions.join(trips, "trip_id", "left_semi").select("user_id")).distinct(), "concerned-users")
 
 
-def _stored_sessions(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(schemas.SESSIONS).option("basePath", store).parquet(os.path.join(store, "batch=*"))
+def _browsing_cancelled(sessions: DataFrame, config: SegmentationConfig) -> tuple[DataFrame, bool]:
+    """Users who cancel without naming a trip, and whether one of them is in the cohort: that marks all sessions without a trip."""
+    users = write_table(sessions.where(F.col("trip_id").isNull() & F.col("cancellation")).select("user_id").distinct(), "cancelling-users")
+    return users, not active_users(sessions.join(users, "user_id", "left_semi"), config).isEmpty()
 
 
-def run_recomputing_stream(
+def run_session_features_stream(
     spark: SparkSession,
     source: str,
     static_dir: str,
     output: str,
     checkpoint: str,
-    compute,
     config: SegmentationConfig = CONFIG,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Stream sessions into a store and rewrite ``compute(tables)`` after each batch."""
-    store = os.path.join(checkpoint, "session-store")
-    users = read_table(spark, static_dir, "users")
-    flights = read_table(spark, static_dir, "flights")
-    hotels = read_table(spark, static_dir, "hotels")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _store_batch(batch, store, batch_id, config)
-        tables = TravelTables(users, _stored_sessions(spark, store), flights, hotels)
-        compute(tables).write.mode("overwrite").parquet(_batch_dir(output, batch_id))
-
-    query = (
-        session_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", os.path.join(checkpoint, "progress"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Stream sessions into a store, and update the features that each batch changes; ``output`` is the folder of ``feature_store``."""
+    users, flights, hotels = (read_table(spark, static_dir, name) for name in ("users", "flights", "hotels"))
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        stored, features = session_store(spark, os.path.join(checkpoint, "sessions")), feature_store(spark, output)
+        batch = write_table(distinct_sessions(sessions_since(batch, config)).where(F.col("user_id").isNotNull()), "arrived-sessions")
+        stored.merge(batch)
+        sessions = stored.read()
+        # rows that may change, and all users whose place in the cohort decides about their trips
+        changing = _with_shared_trips(sessions, batch.select("user_id").distinct())
+        deciding = _with_shared_trips(sessions, changing)
+        cancelling, marked = _browsing_cancelled(sessions, config)
+        written = features.read().where(F.col("trip_id").isNull()).select("trip_was_cancelled").first()
+        if written is None or bool(written[0]) == marked:
+            sessions = sessions.join(deciding.union(cancelling).distinct(), "user_id", "left_semi")
+        else:
+            changing = sessions.select("user_id").distinct()
+        found = session_plan.session_features(TravelTables(users, sessions, flights, hotels), config)
+        features.merge(found.join(changing, "user_id", "left_semi").select(*SESSION_FEATURES.names))
+
+    _run(session_stream(spark, source, max_files_per_trigger), "append", os.path.join(checkpoint, "progress"), write_batch)
 
 
 def run_segment_report_stream(
@@ -146,7 +159,7 @@ def run_segment_report_stream(
     config: SegmentationConfig = CONFIG,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keep the (user, trip) groups in streaming state and rewrite the report after each batch.
+    """Keep the (user, trip) groups in streaming state and write the report after each batch.
 
     The groups are additive (counts, sums, maxima over distinct sessions), so a batch only
     updates the state of the keys it touches; the raw sessions are never re-read. The report
@@ -156,29 +169,23 @@ def run_segment_report_stream(
     users = read_table(spark, static_dir, "users")
     flights = read_table(spark, static_dir, "flights")
     hotels = read_table(spark, static_dir, "hotels")
-    groups_dir = os.path.join(checkpoint, "groups")
     groups = user_trip_groups(
         session_stream(spark, source, max_files_per_trigger)
         .where(F.col("session_start") >= ntz(config.cutoff))
         .select(*GROUP_INPUT_COLUMNS)
         .dropDuplicates(["session_id"])
     )
+    # a user's browsing has no trip, so it has the user alone as its key
+    groups = groups.withColumn("group", F.concat_ws(":", "user_id", "trip_id"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        path = _batch_dir(groups_dir, batch_id)
-        batch.write.mode("overwrite").parquet(path)
+        stored = KeyedTable(spark, os.path.join(checkpoint, "groups"), groups.schema, "group", _by_customer())
+        stored.merge(batch)
         tables = TravelTables(users, None, flights, hotels)
-        current = report.segment_report(tables, config, groups=spark.read.parquet(path))
+        current = report.segment_report(tables, config, groups=stored.read().drop("group"))
         current.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
 
-    query = (
-        groups.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", os.path.join(checkpoint, "progress"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(groups, "update", os.path.join(checkpoint, "progress"), write_batch)
 
 
 def read_current(spark: SparkSession, output: str, schema: str) -> DataFrame:
@@ -206,23 +213,14 @@ def active_users_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The active cohort kept current as the session files of ``base_dir`` stream in."""
     output, checkpoint = _stream_paths(spark, "active_users_stream")
     run_active_users_stream(spark, session_files(base_dir), output, checkpoint)
-    return read_current(spark, output, "user_id bigint, num_sessions bigint").select(
-        "user_id", F.col("num_sessions").cast("bigint").alias("num_sessions")
-    )
+    return user_counts(spark, output).read().where(F.col("num_sessions") > CONFIG.min_sessions)
 
 
 def session_features_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Session features rewritten after each batch of arriving session files."""
+    """Session features, of which each batch of arriving session files updates those that it changes."""
     output, checkpoint = _stream_paths(spark, "session_features_stream")
-    run_recomputing_stream(
-        spark,
-        session_files(base_dir),
-        base_dir,
-        output,
-        checkpoint,
-        lambda tables: session_plan.session_features(tables, CONFIG),
-    )
-    return read_current(spark, output, SESSION_FEATURES_DDL).select(*session_plan.SESSION_FEATURE_COLUMNS)
+    run_session_features_stream(spark, session_files(base_dir), base_dir, output, checkpoint)
+    return feature_store(spark, output).read()
 
 
 def segment_report_stream(spark: SparkSession, base_dir: str) -> DataFrame:
