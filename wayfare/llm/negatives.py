@@ -2,9 +2,9 @@
 
 Scores are inner products, found by threshold joins between anchors and blocks of all rows. A block is an
 inverted index: lists of values by dimension, the heaviest dimensions first, with the norm that each row
-has left behind every few lists. An anchor adds up partial scores from the first lists only; the norms left bound
-what a row can still reach, and rows whose bound lies under the threshold stay out of further lists. The
-threshold starts at the highest bound and is lowered until the anchor's window has enough rows.
+has left behind every few lists. Anchors add up partial scores from the first lists only; the norms left bound
+what a row can still reach, and rows whose bounds lie under all thresholds stay out of further lists.
+Thresholds start near the highest bound and are lowered until the anchor's window has enough rows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ class Settings:
     """``positives`` partners for each anchor, ``negatives`` for each partner, which score at least ``percent`` of it.
 
     ``small``, ``large``: how many rows an index holds. It is small while there are at most ``few`` of them, so that
-    tasks share the work, and large beyond, as every anchor is sent to every index. ``lists``: dimensions added at a time.
+    tasks share the work, and large beyond, as every anchor is sent to every index. ``lists``: dimensions added at a time;
+    ``together``: anchors that search an index at once.
     """
 
     positives: int = 5
@@ -35,7 +36,14 @@ class Settings:
     small: int = 4_000
     large: int = 50_000
     few: int = 100
-    lists: int = 8
+    lists: int = 16
+    together: int = 64
+
+
+def _norms_left(parts: list[np.ndarray]) -> np.ndarray:
+    """The norm of each row behind the first 0, 1, 2, ... parts of its dimensions."""
+    squares = np.array([(part**2).sum(1) for part in parts] + [np.zeros(len(parts[0]))])
+    return np.sqrt(np.cumsum(squares[::-1], 0)[::-1])
 
 
 class Index:
@@ -46,55 +54,70 @@ class Index:
         cuts = range(0, vectors.shape[1], lists)
         self.parts = [np.ascontiguousarray(vectors[:, self.order[i : i + lists]]) for i in cuts]
         self.lists = lists
-        # the norm of each row behind the first 0, 1, 2, ... parts
-        squares = np.array([(part**2).sum(1) for part in self.parts] + [np.zeros(len(vectors))])
-        self.left = np.sqrt(np.cumsum(squares[::-1], 0)[::-1])
-
-    def search(self, anchor: np.ndarray) -> Search:
-        return Search(self, anchor)
+        self.left = _norms_left(self.parts)
 
 
 class Search:
-    """Partial scores of one anchor with the rows of an index, continued as far as thresholds ask."""
+    """Partial scores of some anchors with the rows of an index, continued as far as thresholds ask."""
 
-    def __init__(self, index: Index, anchor: np.ndarray):
+    def __init__(self, index: Index, anchors: np.ndarray):
         self.index = index
-        ordered = anchor[index.order]
-        self.parts = [ordered[i : i + index.lists] for i in range(0, len(ordered), index.lists)]
-        self.left = np.sqrt(np.append(np.cumsum([(p**2).sum() for p in self.parts][::-1])[::-1], 0))
-        self.score = np.zeros(index.left.shape[1])
-        self.done = np.zeros(len(self.score), np.int64)
-        self.bound = self._most(np.arange(len(self.score)), 0)
+        ordered = anchors[:, index.order]
+        self.parts = [ordered[:, i : i + index.lists] for i in range(0, ordered.shape[1], index.lists)]
+        self.left = _norms_left(self.parts)
+        self.score = np.zeros((len(anchors), index.left.shape[1]))
+        self.done = np.zeros(self.score.shape[1], np.int64)
+        self.bound = self._most(np.arange(len(self.done)), 0)
 
     def _most(self, rows: np.ndarray, done: int) -> np.ndarray:
-        """The highest score that rows can reach; a little is added for rounding until all parts are in."""
-        rest = self.left[done] * self.index.left[done, rows]
-        return self.score[rows] + (rest * (1 + 1e-9) + 1e-3 if done < len(self.parts) else 0)
+        """The highest scores that rows can reach; a little is added for rounding until all parts are in."""
+        if done == len(self.parts):
+            return self.score[:, rows]
+        return self.score[:, rows] + np.outer(self.left[done] * (1 + 1e-9), self.index.left[done, rows]) + 1e-3
 
-    def complete(self, threshold: float) -> None:
-        """Finish the score of every row that can reach the threshold."""
+    def complete(self, thresholds: np.ndarray) -> np.ndarray:
+        """Finish the scores of every row that can reach the threshold of an anchor; return which rows are finished."""
         for k, part in enumerate(self.parts):
-            rows = np.flatnonzero((self.done == k) & (self.bound >= threshold))
+            rows = np.flatnonzero(self.done == k)
+            rows = rows[(self.bound[:, rows] >= thresholds[:, None]).any(0)]
             if len(rows):
-                self.score[rows] += self.index.parts[k][rows] @ part
+                self.score[:, rows] += part @ self.index.parts[k][rows].T
                 self.done[rows] = k + 1
-                self.bound[rows] = self._most(rows, k + 1)
-
-    def best(self, among: np.ndarray, ids: np.ndarray, most: int, floor: float, ceiling: float = np.inf) -> np.ndarray:
-        """The ``most`` rows with the highest scores from ``floor`` to ``ceiling``, smaller ids first among equals."""
-        top = min(ceiling, self.bound[among].max(initial=floor))
-        step = max(1.0, (top - floor) / 64)
-        threshold = top
-        while True:
-            self.complete(threshold)
-            found = np.flatnonzero(among & (self.done == len(self.parts)) & (self.score >= threshold) & (self.score <= ceiling))
-            if len(found) >= most or threshold <= floor:
-                return found[np.lexsort((ids[found], -self.score[found]))[:most]]
-            threshold, step = max(floor, threshold - step), 2 * step
-
-
-def _joined(s: Settings, mine):
-    """Run ``mine(search, rows, anchor)`` for every anchor of each block; the rows of a block come first, then its anchors."""
+                self.bound[:, rows] = self._most(rows, k + 1)
+        return self.done == len(self.parts)
+
+
+@dataclass
+class Wanted:
+    """Rows ``among`` all whose scores with an anchor lie from ``floor`` to ``ceiling``; ``partner`` is the score of the partner they go with."""
+
+    anchor: int
+    among: np.ndarray
+    floor: float
+    ceiling: float = np.inf
+    partner: int = 0
+
+
+def best(search: Search, ids: np.ndarray, wanted: list[Wanted], most: int) -> Iterator[tuple[Wanted, np.ndarray]]:
+    """For each of ``wanted`` the ``most`` rows with the highest scores, smaller ids first among equals."""
+    tops, share = search.bound.max(1), 1 / 8
+    while wanted:
+        at = [max(w.floor, w.floor + (1 - share) * (min(w.ceiling, tops[w.anchor]) - w.floor)) for w in wanted]
+        lowest = np.full(len(tops), np.inf)
+        np.minimum.at(lowest, [w.anchor for w in wanted], at)
+        finished, open_ = search.complete(lowest), []
+        for w, threshold in zip(wanted, at):
+            score = search.score[w.anchor]
+            found = np.flatnonzero(finished & w.among & (score >= threshold) & (score <= w.ceiling))
+            if len(found) >= most or threshold <= w.floor:
+                yield w, found[np.lexsort((ids[found], -score[found]))[:most]]
+            else:
+                open_.append(w)
+        wanted, share = open_, 2 * share
+
+
+def _joined(s: Settings, wanted, most: int):
+    """Rows that ``wanted(rows, anchor, its number)`` asks for, for every anchor of each block; the rows of a block come first, then its anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, rows, index = None, [], None, None
@@ -113,10 +136,13 @@ def _joined(s: Settings, mine):
                 if index is None:
                     rows = {c: np.concatenate([p.column(c).to_numpy() for p in held]) for c in ("id", "label")}
                     index = Index(np.concatenate([_matrix(p) for p in held]), s.lists)
-                found = []
-                for anchor, vector in zip(part.select(["id", "label", "scores"]).to_pylist(), _matrix(part)):
-                    found += mine(index.search(vector), rows, anchor)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], [], []))], ["anchor", "partner_score", "id", "score"])
+                for first in range(0, part.num_rows, s.together):
+                    some = part.slice(first, s.together)
+                    anchors, search, found = some.select(["id", "label", "scores"]).to_pylist(), Search(index, _matrix(some)), []
+                    asked = [w for k, anchor in enumerate(anchors) for w in wanted(rows, anchor, k)]
+                    for w, rest in best(search, rows["id"], asked, most):
+                        found += [(anchors[w.anchor]["id"], w.partner, rows["id"][i], _long(search.score[w.anchor, i])) for i in rest]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], [], []))], ["anchor", "partner_score", "id", "score"])
 
     return run
 
@@ -129,24 +155,16 @@ def _long(score: float) -> int:
     return min(int(score), 2**63 - 1)
 
 
-def _partners(s: Settings):
-    def mine(search: Search, rows: dict[str, np.ndarray], anchor: dict) -> list[tuple]:
-        among = (rows["label"] == anchor["label"]) & (rows["id"] != anchor["id"])
-        best = search.best(among, rows["id"], s.positives, 0)
-        return [(anchor["id"], 0, rows["id"][i], _long(search.score[i])) for i in best]
-
-    return mine
+def _partners(rows: dict[str, np.ndarray], anchor: dict, number: int) -> list[Wanted]:
+    return [Wanted(number, (rows["label"] == anchor["label"]) & (rows["id"] != anchor["id"]), 0)]
 
 
 def _negatives(s: Settings):
-    def mine(search: Search, rows: dict[str, np.ndarray], anchor: dict) -> list[tuple]:
-        among, found = rows["label"] != anchor["label"], []
-        for score in sorted(set(anchor["scores"]), reverse=True):
-            best = search.best(among, rows["id"], s.negatives, -(-s.percent * score // 100), score)
-            found += [(anchor["id"], score, rows["id"][i], _long(search.score[i])) for i in best]
-        return found
+    def wanted(rows: dict[str, np.ndarray], anchor: dict, number: int) -> list[Wanted]:
+        among = rows["label"] != anchor["label"]
+        return [Wanted(number, among, -(-s.percent * score // 100), score, score) for score in set(anchor["scores"])]
 
-    return mine
+    return wanted
 
 
 def _first(found: DataFrame, most: int, *keys: str) -> DataFrame:
@@ -176,17 +194,17 @@ def hard_negatives(
     rows = given.select("size", number, F.lit(0).cast("long").alias("asks"), "id", "label", none, "vector")
     asked = given.where("asks").select("size", "id", "label", "vector")
 
-    def join(anchors: DataFrame, mine) -> DataFrame:
+    def join(anchors: DataFrame, wanted, most: int) -> DataFrame:
         """Every block meets every anchor."""
         everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
         anchors = anchors.select("size", everywhere, F.lit(1).cast("long").alias("asks"), "id", "label", "scores", "vector")
         met = rows.unionByName(anchors).repartition(blocks, "size", "block").sortWithinPartitions("size", "block", "asks")
-        return met.mapInArrow(_joined(settings, mine), "anchor long, partner_score long, id long, score long")
+        return met.mapInArrow(_joined(settings, wanted, most), "anchor long, partner_score long, id long, score long")
 
-    partners = _first(join(asked.withColumn("scores", none), _partners(settings)), settings.positives, "anchor")
+    partners = _first(join(asked.withColumn("scores", none), _partners, settings.positives), settings.positives, "anchor")
     partners = write_table(partners.select("anchor", F.col("id").alias("positive"), F.col("score").alias("partner_score")), "positives")
     scores = partners.groupBy(F.col("anchor").alias("id")).agg(F.collect_set("partner_score").alias("scores"))
-    found = _first(join(asked.join(scores, "id"), _negatives(settings)), settings.negatives, "anchor", "partner_score")
+    found = _first(join(asked.join(scores, "id"), _negatives(settings), settings.negatives), settings.negatives, "anchor", "partner_score")
     return partners.join(found, ["anchor", "partner_score"]).select(
         F.col("anchor").alias("anchor_id"),
         F.col("positive").alias("positive_id"),

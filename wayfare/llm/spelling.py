@@ -9,22 +9,47 @@ the reversed words. So states branch only deep in the trie, where nodes have few
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.passages import LOWER, UPPER
 from wayfare.sources.sinks import write_table
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
+#: Different words that a task counts before it passes their numbers on.
+HELD_WORDS = 500_000
 #: Longer words are compared by halves, so that the number of levels stays small.
 WALKED = 64
 
 
+def lowered(text: str) -> str:
+    """``text`` with A-Z lower-cased, other letters as they are."""
+    return text.encode().lower().decode()
+
+
 def count_words(texts: DataFrame, text_col: str = "text", letters: int = 6, uses: int = 5) -> DataFrame:
     """(word, n): runs of letters, A-Z lower-cased, of at least ``letters`` letters and ``uses`` uses in all texts."""
-    runs = F.regexp_extract_all(F.translate(F.col(text_col).cast("string"), UPPER, LOWER), F.lit(LETTERS), F.lit(0))
-    words = texts.select(F.explode(runs).alias("word")).where(F.char_length("word") >= letters)
-    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= uses)
+    run = re.compile(f"{LETTERS}{{{letters},}}")
+
+    def passed_on(counts: Counter[str]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([lowered(word) for word in counts], pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                counts.update(run.findall(text.as_py() or ""))
+                if len(counts) > HELD_WORDS:
+                    yield passed_on(counts)
+                    counts.clear()
+        yield passed_on(counts)
+
+    words = texts.select(F.col(text_col).cast("string").alias("text")).mapInArrow(counted, "word string, n long")
+    return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= uses)
 
 
 def _letter(word: str, place: Column) -> Column:
