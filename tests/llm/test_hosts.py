@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from wayfare.llm import hosts
 from wayfare.llm.queries import URL_RULES
 
@@ -29,7 +31,7 @@ def plain(url):
 
 def test_rules(spark):
     pages = spark.createDataFrame(list(enumerate(URLS)), "page_id int, url string")
-    for r in hosts.judge(pages, URL_RULES).collect():
+    for r in hosts.judge(pages, URL_RULES, F.lit(None)).collect():
         host, path, rule, verdict = plain(URLS[r.page_id])
         assert (r.host, r.path, r.rule) == (host, path, rule)
         assert r.verdict == verdict if verdict else r.verdict in ("allow", "block")
@@ -52,6 +54,19 @@ def test_domains(spark):
 
 def test_clashing_columns_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.net/es/", "x", "y")], "page_id int, url string, host string, rule string")
-    row = hosts.judge(pages, URL_RULES).collect()[0]
+    row = hosts.judge(pages, URL_RULES, F.lit(None)).collect()[0]
     assert (row.host, row.rule, row.verdict) == ("a.net", "net/es/", "block")
-    assert hosts.judge(pages.limit(0), URL_RULES).count() == 0
+    assert hosts.judge(pages.limit(0), URL_RULES, F.lit(None)).count() == 0
+
+
+def test_pages_without_a_rule_are_judged_by_their_host(spark):
+    thin, full = "<p>buy now</p>" * 3, "<p>" + "some <b>words</b> " * 40 + "</p>"
+    rows = [("http://mill.org/a", thin)] * 40 + [("http://mill.org/b", full), ("http://mill.org/c", None)] + [("http://fine.org/a", full)] * 40 + [("http://fine.org/b", thin)]
+    rows += [("http://mill.example.com/", thin)] * 9
+    pages = spark.createDataFrame(rows, "url string, html string")
+    found = {r.url: r for r in hosts.judge(pages, URL_RULES, hosts.is_thin(F.col("html"))).collect()}
+    assert {url: r.verdict for url, r in found.items()} == {
+        "http://mill.org/a": "block", "http://mill.org/b": "block", "http://mill.org/c": "block",
+        "http://fine.org/a": "allow", "http://fine.org/b": "allow", "http://mill.example.com/": "allow",
+    }
+    assert found["http://mill.org/b"].rule is None

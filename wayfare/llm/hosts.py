@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.sources.sinks import write_table
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 
@@ -71,6 +73,8 @@ def reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     Rows with a null outcome aren't counted; an empty table gives no rows.
     """
     hosts = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("host_pages"), F.sum(F.col("bad").cast("double")).alias("host_bad"))
+    # the priors read these counts several times
+    hosts = write_table(hosts, "host-outcomes")
     hosts = hosts.withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host")))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("host_pages").alias("domain_pages"), F.sum("host_bad").alias("domain_bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_pages").alias("suffix_pages"), F.sum("domain_bad").alias("suffix_bad"))
@@ -99,18 +103,23 @@ def reputations(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     return joined.select("host", F.col("host_pages").alias("pages"), mean.alias("bad_share"), F.greatest(F.lit(0.0), mean - z * error).alias("at_least"))
 
 
-def judge(pages: DataFrame, rules: list[Rule], limit: float = 0.5, url_col: str = "url") -> DataFrame:
+def is_thin(html: Column, words: int = 50) -> Column:
+    """Whether a page has fewer than so many words outside its tags; null for a null page."""
+    return F.regexp_count(F.regexp_replace(html, r"<[^<>]*>", " "), F.lit(r"[^\x20\x09-\x0D]+")) < words
+
+
+def judge(pages: DataFrame, rules: list[Rule], bad: Column, limit: float = 0.5, url_col: str = "url") -> DataFrame:
     """Add host, path, rule, verdict and at_least to ``pages``: by rule, else by the host's reputation.
 
-    The outcome of a page is whether a rule blocks it, so a host most of whose pages are blocked loses
-    the others too. Columns of ``pages`` with the names that are added are replaced. A null URL has
+    ``bad`` says of each page whether it turned out worthless, null if that isn't known; a host with mostly such
+    pages loses all that no rule allows. Rules say nothing about a host's other pages, so they are no outcome. Columns of ``pages`` with the names that are added are replaced. A null URL has
     an empty host, which is judged like any other.
     """
     added = ["host", "path", "rule", "verdict", "at_least"]
     url = F.col(url_col)
-    split = pages.withColumns({"host": host_of(url), "path": path_of(url)}).drop("rule", "verdict", "at_least")
+    split = pages.withColumn("__bad", bad.cast("int")).withColumns({"host": host_of(url), "path": path_of(url)}).drop("rule", "verdict", "at_least")
     ruled = apply_rules(split, rules)
-    known = reputations(ruled.select("host", F.coalesce(F.col("verdict") == "block", F.lit(False)).cast("int").alias("bad")))
+    known = reputations(ruled.select("host", F.col("__bad").alias("bad")))
     judged = ruled.join(known.select("host", "at_least"), "host", "left")
     by_host = F.when(F.col("at_least") > limit, F.lit("block")).otherwise(F.lit("allow"))
     kept = [c for c in pages.columns if c not in added]

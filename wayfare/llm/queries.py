@@ -83,7 +83,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is wanted: by the longest rule that fits, else by its host's reputation."""
-    judged = hosts.judge(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    judged = hosts.judge(pages, URL_RULES, hosts.is_thin(F.col("html")))
     return judged.select("page_id", "host", "path", "rule", "verdict", "at_least")
 
 

@@ -9,10 +9,9 @@ is that of a secret and its characters look like a secret's rather than a word's
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from wayfare.llm.spans import Span, find_spans
@@ -60,40 +59,86 @@ _PART = re.compile(_OPERAND, re.A)
 _CAMEL = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.A)
 _PLACEHOLDER = re.compile(r"example|changeme|placeholder|your[_-]|xxxx|\*{3}|<|\$\{|%\(|\{\{", re.I)
 
+#: Placeholders are shorter than this, so one that two parts make together lies within so many letters of either.
+_ACROSS = 12
+_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")
+
 
 def name_score(name: str) -> float:
     """How surely a variable of this name holds a secret, from 0 to 1."""
     return max((SENSITIVE.get(p.lower(), 0.0) for p in _CAMEL.findall(name)), default=0.0)
 
 
+class Looks:
+    """What a value looks like: its letters counted by code (modulo 128), their classes, and whether it is a placeholder or has spaces.
+
+    The looks of two values give those of both put together, so a long chain of parts is never put together itself.
+    """
+
+    __slots__ = ("counts", "classes", "plain", "head", "tail")
+
+    def __init__(self, value: str):
+        self.counts = np.bincount(np.frombuffer(value.encode("utf-32-le", "replace"), "<u4") % 128, minlength=128).astype(float)
+        self.classes = frozenset(c for c in _CLASSES if re.search(c, value))
+        self.plain = bool(re.search(r"\s", value) or _PLACEHOLDER.search(value))
+        self.head, self.tail = value[:_ACROSS], value[-_ACROSS:]
+
+    def __add__(self, other: Looks) -> Looks:
+        both = object.__new__(Looks)
+        both.counts = np.minimum(self.counts + other.counts, 1e300)
+        both.classes = self.classes | other.classes
+        both.plain = self.plain or other.plain or bool(_PLACEHOLDER.search(self.tail + other.head))
+        both.head, both.tail = (self.head + other.head)[:_ACROSS], (self.tail + other.tail)[-_ACROSS:]
+        return both
+
+    def score(self) -> float:
+        """How random the value looks, from 0 to 1; short, spaced and placeholder values get 0."""
+        length = self.counts.sum()
+        if length < 8 or self.plain:
+            return 0.0
+        shares = self.counts[self.counts > 0] / length
+        return min(1.0, -float((shares * np.log2(shares)).sum()) / 4) * (0.4 + 0.2 * min(len(self.classes), 3))
+
+
 def literal_score(value: str) -> float:
-    """How much the characters look random, from 0 to 1; short, spaced and placeholder values get 0."""
-    if len(value) < 8 or re.search(r"\s", value) or _PLACEHOLDER.search(value):
-        return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    classes = sum(bool(re.search(c, value)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, bits / 4) * (0.4 + 0.2 * min(classes, 3))
+    """How random the characters look, from 0 to 1 (see ``Looks``)."""
+    return Looks(value).score()
 
 
 def _literals(text: str, threshold: float) -> dict[tuple[int, int], float]:
-    """Spans of the literals that reach a sensitive name, with their scores."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found: dict[tuple[int, int], float] = {}
+    """Spans of the literals that reach a sensitive name, with their scores.
+
+    Each assignment keeps only its own literals and the numbers of earlier assignments that it takes over.
+    """
+    latest: dict[str, tuple[int, Looks]] = {}
+    parts: list[list[tuple[int, int] | int]] = []
+    scores: list[float] = []
     for pair in _PAIR.finditer(text):
-        reached: list[tuple[int, int]] = []
+        own, looks = [], None
         for part in _PART.finditer(text, *pair.span("value")):
             start, end = part.span()
-            if text[end - 1] in "\"'":
-                reached.append((text.index(text[end - 1], start) + 1, end - 1))
+            if text[end - 1] not in "\"'" and part[0] in latest:
+                number, look = latest[part[0]]
+                own.append(number)
             else:
-                reached += constants.get(part[0], [(start, end)])
-        reached = list(dict.fromkeys(reached))
-        constants[pair["name"]] = reached
-        sensitive = name_score(pair["name"])
-        if sensitive and reached:
-            score = sensitive * literal_score("".join(text[a:b] for a, b in reached))
-            if score >= threshold:
-                found.update({at: max(score, found.get(at, 0.0)) for at in reached if at[0] < at[1]})
+                at = (text.index(text[end - 1], start) + 1, end - 1) if text[end - 1] in "\"'" else (start, end)
+                look = Looks(text[slice(*at)])
+                own.append(at)
+            looks = looks + look if looks else look
+        sensitive = name_score(pair["name"]) if looks else 0.0
+        score = sensitive * looks.score() if sensitive else 0.0
+        scores.append(score if score >= threshold else 0.0)
+        if looks:
+            latest[pair["name"]] = (len(parts), looks)
+        parts.append(own)
+    found: dict[tuple[int, int], float] = {}
+    # assignments take over earlier ones only, so one pass from the last to the first reaches all
+    for number in reversed(range(len(parts))):
+        for part in parts[number] if scores[number] else ():
+            if isinstance(part, int):
+                scores[part] = max(scores[part], scores[number])
+            elif part[0] < part[1]:
+                found[part] = max(found.get(part, 0.0), scores[number])
     return found
 
 
