@@ -15,13 +15,22 @@ from pyspark.sql import functions as F
 
 from wayfare.config import DEFAULT_CONFIG, SegmentationConfig
 from wayfare.functions import columns as C
-from wayfare.operators.joins import frequent_keys, lookup_join
+from wayfare.operators.joins import frequent_keys, frequent_keys_together, lookup_join
 from wayfare.plans import checks, report, scoring
 from wayfare.plans import cohort as cohort_plan
 from wayfare.plans import sessions as session_plan
 from wayfare.plans.population import SCALED, THRESHOLD_COLUMNS
 from wayfare.plans.trips import flight_features, stay_features
-from wayfare.plans.users import FEATURE_COLUMNS, METRIC_COLUMNS, demographics, is_working_age, user_metrics
+from wayfare.plans.users import (
+    FEATURE_COLUMNS,
+    METRIC_COLUMNS,
+    booking_measures,
+    browsing_measures,
+    demographics,
+    is_working_age,
+    session_totals,
+    user_metrics,
+)
 from wayfare.sources.schemas import REPORT
 from wayfare.sources.sinks import new_table_path, write_csv_report, write_table
 from wayfare.sources.tables import distinct_sessions, read_table, read_travel_tables
@@ -189,12 +198,14 @@ def _trip_sessions(spark: SparkSession, base_dir: str, *columns: str) -> DataFra
 def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Great-circle distance from home airport to destination of each non-cancelling trip session."""
     trips = _trip_sessions(spark, base_dir, "session_id", "user_id", "trip_id", "cancellation")
+    booked = read_table(spark, base_dir, "sessions").where(F.col("trip_id").isNotNull())
+    hot = frequent_keys_together(booked, ["user_id", "trip_id"], CONFIG.hot_key_share)
     with_home = lookup_join(
         trips,
         read_table(spark, base_dir, "users"),
         "user_id",
         ["home_airport_lat", "home_airport_lon"],
-        hot_keys=_hot(spark, base_dir, "user_id"),
+        hot_keys=hot["user_id"],
         spread_by=["session_id"],
     )
     with_dest = lookup_join(
@@ -202,7 +213,7 @@ def trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "flights"),
         "trip_id",
         ["destination_airport_lat", "destination_airport_lon"],
-        hot_keys=_hot(spark, base_dir, "trip_id"),
+        hot_keys=hot["trip_id"],
         spread_by=["session_id"],
     )
     return with_dest.select(
@@ -286,7 +297,10 @@ def user_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def browsing_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cohort user's sessions, page clicks and minutes since the cutoff."""
-    return _metrics(spark, base_dir).select("user_id", "total_sessions", "total_page_clicks", "total_session_minutes")
+    sessions = _session_columns(spark, base_dir, "session_id", "user_id", "session_start", "session_end", "page_clicks")
+    minutes = (F.col("micros") / F.lit(float(C.MICROS_PER_MINUTE))).alias("total_session_minutes")
+    found = session_totals(sessions, CONFIG, *browsing_measures())
+    return found.select("user_id", "total_sessions", F.col("clicks").alias("total_page_clicks"), minutes)
 
 
 def trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,7 +310,10 @@ def trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cohort user's non-cancelling sessions that booked a flight, a hotel or both."""
-    return _metrics(spark, base_dir).select("user_id", "flight_bookings", "hotel_bookings", "combined_bookings")
+    sessions = _session_columns(spark, base_dir, "session_id", "user_id", "session_start", "flight_booked", "hotel_booked", "cancellation")
+    names = {"flight_bk": "flight_bookings", "hotel_bk": "hotel_bookings", "combined": "combined_bookings"}
+    found = session_totals(sessions, CONFIG, *booking_measures())
+    return found.select("user_id", *(F.col(c).alias(name) for c, name in names.items()))
 
 
 def travel_volume(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.sources.sinks import write_table
+
 _SALT = "__salt"
 _HOT = "__hot_match"
 _IS_HOT = "__is_hot"
@@ -58,6 +60,12 @@ def frequent_keys(fact: DataFrame, key: str, share: float) -> DataFrame:
     return found.select(F.explode(F.col(found.columns[0])).alias(key))
 
 
+def frequent_keys_together(fact: DataFrame, keys: Sequence[str], share: float) -> dict[str, DataFrame]:
+    """``frequent_keys`` of several columns, all found in one pass; the lists are written, so each is worked out once."""
+    found = write_table(fact.select(*keys).stat.freqItems(list(keys), support=share), "frequent-keys")
+    return {key: found.select(F.explode(F.col(f"{key}_freqItems")).alias(key)).where(F.col(key).isNotNull()) for key in keys}
+
+
 def lookup_join(
     fact: DataFrame,
     keyed: DataFrame,

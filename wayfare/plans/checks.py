@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.sources.tables import TravelTables, distinct_sessions
+from wayfare.sources.sinks import write_table
+from wayfare.sources.tables import TravelTables
 
 CHECKS = [
     ("repeated_session_rows", "sessions"),
@@ -44,20 +45,24 @@ def _duplicates(df: DataFrame, key: str, name: str) -> DataFrame:
 
 def travel_data_checks(tables: TravelTables) -> DataFrame:
     """One row per check: ``check, tbl, bad_rows``."""
-    sessions = distinct_sessions(tables.sessions)
-    session_counts = _counts(
-        sessions,
-        session_without_user=F.col("user_id").isNull(),
-        session_ends_before_start=F.col("session_end") < F.col("session_start"),
+    # copies of a session are alike, so rows alike in these columns are one session
+    known = ("session_id", "user_id", "trip_id", (F.col("session_end") < F.col("session_start")).alias("ends_early"))
+    copies = tables.sessions.select(*known).groupBy("session_id", "user_id", "trip_id", "ends_early").agg(F.count("*").alias("n"))
+    # what the checks ask of sessions, in one written row per user and trip
+    sessions = copies.groupBy("user_id", "trip_id").agg(
+        F.count("*").alias("sessions"), F.sum(F.col("n") - 1).alias("repeated"), F.count_if("ends_early").alias("ends_early")
     )
-    known_users = tables.users.select("user_id").distinct()
-    unknown = (
-        sessions.where(F.col("user_id").isNotNull())
-        .select("user_id")
-        .join(known_users, "user_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("session_unknown_user"))
+    sessions = write_table(sessions, "session-checks")
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0))
+    session_counts = sessions.agg(
+        total("repeated").alias("repeated_session_rows"),
+        total(F.when(F.col("user_id").isNull(), F.col("sessions"))).alias("session_without_user"),
+        total("ends_early").alias("session_ends_before_start"),
     )
-    products = tables.flights.select("trip_id").unionByName(tables.hotels.select("trip_id")).distinct()
+    # one row per user, so that no account is heavy in the join
+    by_user = sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("sessions").alias("sessions"))
+    unknown = by_user.join(tables.users.select("user_id"), "user_id", "left_anti").agg(total("sessions").alias("session_unknown_user"))
+    products = tables.flights.select("trip_id").unionByName(tables.hotels.select("trip_id"))
     orphan_trips = (
         sessions.where(F.col("trip_id").isNotNull())
         .select("trip_id")
@@ -77,9 +82,7 @@ def travel_data_checks(tables: TravelTables) -> DataFrame:
         stay_checkout_before_checkin=F.col("check_out_time") < F.col("check_in_time"),
     )
     row = (
-        _duplicates(tables.sessions, "session_id", "repeated_session_rows")
-        .crossJoin(session_counts)
-        .crossJoin(unknown)
+        session_counts.crossJoin(unknown)
         .crossJoin(orphan_trips)
         .crossJoin(flight_counts)
         .crossJoin(stay_counts)

@@ -77,18 +77,25 @@ def _not_cancelling():
     return C.is_false("cancellation")
 
 
-def _session_counts() -> list:
-    """Per-group measures that need no trip attribute."""
+def browsing_measures() -> list[Column]:
+    return [F.sum("page_clicks").alias("clicks"), F.sum(C.micros_between("session_start", "session_end")).alias("micros")]
+
+
+def booking_measures() -> list[Column]:
     return [
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("page_clicks").alias("clicks"),
-        F.sum(C.micros_between("session_start", "session_end")).alias("micros"),
         F.count_if(F.col("flight_booked") & _not_cancelling()).alias("flight_bk"),
         F.count_if(F.col("hotel_booked") & _not_cancelling()).alias("hotel_bk"),
         F.sum(C.combined_booking("flight_booked", "hotel_booked", "cancellation")).alias("combined"),
     ]
 
 
+def session_totals(sessions: DataFrame, config: SegmentationConfig, *measures: Column) -> DataFrame:
+    """``user_id``, ``total_sessions`` and ``measures`` of every cohort user, for measures of sessions alone."""
+    since = cohort_plan.distinct_sessions_since(sessions, config).where(F.col("user_id").isNotNull())
+    totals = since.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_sessions"), *measures)
+    return totals.where(F.col("total_sessions") > config.min_sessions)
+
+
 def user_trip_groups(since: DataFrame) -> DataFrame:
     """One row per (user, trip) of distinct sessions; all browsing of a user is its NULL-trip row.
 
@@ -100,7 +107,9 @@ def user_trip_groups(since: DataFrame) -> DataFrame:
         since.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "trip_id")
         .agg(
-            *_session_counts(),
+            F.count(F.lit(1)).alias("n_rows"),
+            *browsing_measures(),
+            *booking_measures(),
             F.count_if(_not_cancelling()).alias("n_kept"),
             F.sum(F.when(_not_cancelling(), C.discount_factor("flight_discount_amount"))).alias("flight_factor"),
             F.sum(F.when(_not_cancelling(), C.discount_factor("hotel_discount_amount"))).alias("hotel_factor"),
