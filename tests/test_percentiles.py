@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from wayfare.operators import percentiles
 from wayfare.operators.percentiles import (
     CONTINUOUS,
     DISCRETE,
@@ -52,6 +53,24 @@ def test_matches_brute_force(spark, max_candidates):
         assert got[r.name] == pytest.approx(brute(values, r.fraction, r.kind), rel=1e-12), r.name
 
 
+@pytest.mark.parametrize("side", [0, -1])
+def test_missed_brackets_are_narrowed(spark, monkeypatch, side):
+    """Sketches that are far off cost passes over the data, but neither exactness nor more values in one task."""
+    values, calls = [float(i % 700) for i in range(2000)], []
+
+    def far_off(df, column, shares, error):
+        calls.append(df.count())
+        if len(calls) > 3:
+            return df.stat.approxQuantile(column, shares, error)
+        edge = sorted(r[0] for r in df.select(column).distinct().collect())
+        return [edge[:50], edge[-50:]][side][:: 49] * (len(shares) // 2)
+
+    monkeypatch.setattr(percentiles, "_sketch", far_off)
+    found = exact_percentiles(frame(spark, values), [PercentileRequest("p", "x", 0.5, DISCRETE)], max_candidates=40)
+    assert found["p"] == brute(values, 0.5, DISCRETE)
+    assert len(calls) >= 4 and calls == sorted(calls, reverse=True) and calls[3] < calls[0]
+
+
 def test_small_cases(spark):
     reqs = [PercentileRequest("c90", "x", 0.9), PercentileRequest("c10", "x", 0.1),
             PercentileRequest("d90", "x", 0.9, DISCRETE)]

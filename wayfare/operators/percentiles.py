@@ -10,8 +10,8 @@ passes:
    rank ``ceil(p n) - 1``. Fractions are handled as exact rationals.
 3. If a column has more than ``max_candidates`` values, bracket each rank with two values from
    ``approxQuantile`` (Greenwald-Khanna, rank error at most ``eps n``), then count exactly how many
-   values fall below and inside each bracket, and check the rank lies inside. Small columns use
-   the whole range as their bracket.
+   values fall below and inside each bracket. A rank that lies outside is sought again among the values
+   on its side of the bracket, until it is found or few enough values are left.
 4. Inside each bracket, collapse equal values with a partial aggregate, order the (bounded)
    distinct values with a window and pick the value whose cumulative count covers the rank.
 
@@ -22,16 +22,13 @@ value held by a third of all rows costs one row.
 
 from __future__ import annotations
 
-import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 CONTINUOUS = "continuous"
 DISCRETE = "discrete"
 
@@ -120,40 +117,70 @@ def exact_percentiles(
     return out
 
 
-def _brackets(
-    df: DataFrame, targets: list[_Target], n_of: dict[str, int], max_candidates: int, widen: int
-) -> dict[int, tuple[float | None, float | None]]:
-    """Value brackets around each target rank; ``None`` means unbounded on that side."""
-    out: dict[int, tuple[float | None, float | None]] = {}
-    by_column: dict[str, list[_Target]] = {}
-    for t in targets:
-        if n_of[t.column] <= max_candidates:
-            out[t.group] = (None, None)
-        else:
-            by_column.setdefault(t.column, []).append(t)
-    for column, ts in by_column.items():
-        n = n_of[column]
-        eps = max_candidates / (8.0 * n)
-        margin = widen * (2 * eps * n + 2)
-        probs = []
-        for t in ts:
-            probs.append(min(1.0, max(0.0, (t.rank - margin) / n)))
-            probs.append(min(1.0, max(0.0, (t.rank + margin) / n)))
-        qs = df.where(F.col(column).isNotNull()).stat.approxQuantile(column, probs, eps)
-        for i, t in enumerate(ts):
-            lo, hi = qs[2 * i], qs[2 * i + 1]
-            out[t.group] = (None if probs[2 * i] == 0.0 else lo, None if probs[2 * i + 1] == 1.0 else hi)
-    return out
-
-
-def _in_bracket(column: str, lo: float | None, hi: float | None):
-    x = F.col(column).cast("double")
-    cond = F.col(column).isNotNull()
-    if lo is not None:
-        cond = cond & (x >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (x <= F.lit(hi))
-    return cond
+@dataclass(frozen=True)
+class _Range:
+    """Where the value of a rank lies: ``n`` values between ``low`` and ``high`` (no bound if None), after ``below`` others."""
+
+    target: _Target
+    n: int
+    below: int = 0
+    low: float | None = None
+    high: float | None = None
+    closed: bool = False
+
+    def holds(self) -> Column:
+        """Whether a row's value is in the range; the bounds belong to it only if ``closed``."""
+        x = F.col(self.target.column).cast("double")
+        inside = x.isNotNull()
+        if self.low is not None:
+            inside &= x >= self.low if self.closed else x > self.low
+        if self.high is not None:
+            inside &= x <= self.high if self.closed else x < self.high
+        return inside
+
+
+def _sketch(df: DataFrame, column: str, shares: list[float], error: float) -> list[float]:
+    return df.stat.approxQuantile(column, shares, error)
+
+
+def _bracketed(df: DataFrame, ranges: list[_Range], max_candidates: int) -> list[_Range]:
+    """For each of ``ranges`` a closed range around its rank by a sketch, with exact counts; the rank may still lie outside."""
+    alike: dict[tuple, list[_Range]] = {}
+    for r in ranges:
+        alike.setdefault((r.target.column, r.low, r.high), []).append(r)
+    found = []
+    for (column, *_), rs in alike.items():
+        n = rs[0].n
+        error = max_candidates / (8.0 * n)
+        margin = 2 * error * n + 2
+        shares = [min(1.0, max(0.0, (r.target.rank - r.below + side) / n)) for r in rs for side in (-margin, margin)]
+        bounds = _sketch(df.where(rs[0].holds()), column, shares, error)
+        found += [_Range(r.target, 0, 0, bounds[2 * i], bounds[2 * i + 1], True) for i, r in enumerate(rs)]
+    counts = df.agg(
+        *(F.count_if(F.col(r.target.column).cast("double") < r.low).alias(f"b{i}") for i, r in enumerate(found)),
+        *(F.count_if(r.holds()).alias(f"w{i}") for i, r in enumerate(found)),
+    ).first()
+    return [replace(r, below=counts[f"b{i}"], n=counts[f"w{i}"]) for i, r in enumerate(found)]
+
+
+def _ranges(df: DataFrame, targets: list[_Target], n_of: dict[str, int], max_candidates: int) -> dict[int, _Range]:
+    """The range in which each target's value is to be selected, by group; each holds few different values."""
+    found: dict[int, _Range] = {}
+    wanted = {t.group: _Range(t, n_of[t.column]) for t in targets}
+    while wanted:
+        found |= {g: r for g, r in wanted.items() if r.n <= max_candidates}
+        wanted = {g: r for g, r in wanted.items() if g not in found}
+        for tried in _bracketed(df, list(wanted.values()), max_candidates) if wanted else ():
+            group, rank, upto = tried.target.group, tried.target.rank, tried.below + tried.n
+            whole = wanted[group]
+            if tried.below <= rank < upto:
+                found[group] = tried
+                del wanted[group]
+            elif rank < tried.below:
+                wanted[group] = replace(whole, n=tried.below - whole.below, high=tried.low)
+            else:
+                wanted[group] = replace(whole, n=whole.below + whole.n - upto, below=upto, low=tried.high)
+    return found
 
 
 def _select_ranks(
@@ -161,40 +188,10 @@ def _select_ranks(
 ) -> dict[tuple[str, int], float]:
     if not targets:
         return {}
-    below: dict[int, int] = {}
-    brackets: dict[int, tuple[float | None, float | None]] = {}
-    for widen in (1, 4, 16, None):
-        if widen is None:
-            log.warning("percentile brackets missed their ranks; selecting over the full range")
-            brackets = {t.group: (None, None) for t in targets}
-            below = {t.group: 0 for t in targets}
-            break
-        brackets = _brackets(df, targets, n_of, max_candidates, widen)
-        bounded = [t for t in targets if brackets[t.group] != (None, None)]
-        if not bounded:
-            below = {t.group: 0 for t in targets}
-            break
-        aggs = []
-        for t in bounded:
-            lo, hi = brackets[t.group]
-            x = F.col(t.column).cast("double")
-            aggs.append(F.count_if(x < F.lit(lo)) .alias(f"b{t.group}") if lo is not None else F.lit(0).alias(f"b{t.group}"))
-            aggs.append(F.count_if(_in_bracket(t.column, lo, hi)).alias(f"w{t.group}"))
-        row = df.agg(*aggs).first()
-        below = {t.group: 0 for t in targets}
-        ok = True
-        for t in bounded:
-            b, w = int(row[f"b{t.group}"]), int(row[f"w{t.group}"])
-            below[t.group] = b
-            if not (b <= t.rank < b + w):
-                ok = False
-        if ok:
-            break
+    ranges = _ranges(df, targets, n_of, max_candidates)
 
     # One row per (target, value) inside the target's bracket.
-    memberships = [
-        F.when(_in_bracket(t.column, *brackets[t.group]), F.lit(t.group)) for t in targets
-    ]
+    memberships = [F.when(ranges[t.group].holds(), F.lit(t.group)) for t in targets]
     value_of = F.lit(None).cast("double")
     for t in targets:
         value_of = F.when(F.col("__g") == t.group, F.col(t.column).cast("double")).otherwise(value_of)
@@ -215,7 +212,7 @@ def _select_ranks(
     )
     picks = []
     for t in targets:
-        r = t.rank - below[t.group]
+        r = t.rank - ranges[t.group].below
         picks.append(
             F.max(
                 F.when(
