@@ -42,11 +42,22 @@ CONFIG = DEFAULT_CONFIG
 #: Into how many parts customers are dealt in the stored results.
 PARTS = 64
 
-SESSION_FEATURES = T.StructType.fromDDL(
-    "session_id string, user_id bigint, trip_id string, num_sessions bigint, nights_cleaned int, "
-    "trip_was_cancelled int, minutes_in_session double, is_weekday_trip int, age int, "
-    "travel_distance_km double, flight_cost_per_person double, has_combined_booking int, hotel_cost double"
-)
+_FEATURE_TYPES = {
+    "session_id": T.StringType(),
+    "user_id": T.LongType(),
+    "trip_id": T.StringType(),
+    "num_sessions": T.LongType(),
+    "nights_cleaned": T.IntegerType(),
+    "trip_was_cancelled": T.IntegerType(),
+    "minutes_in_session": T.DoubleType(),
+    "is_weekday_trip": T.IntegerType(),
+    "age": T.IntegerType(),
+    "travel_distance_km": T.DoubleType(),
+    "flight_cost_per_person": T.DoubleType(),
+    "has_combined_booking": T.IntegerType(),
+    "hotel_cost": T.DoubleType(),
+}
+SESSION_FEATURES = T.StructType([T.StructField(name, kind) for name, kind in _FEATURE_TYPES.items()])
 
 
 def _by_customer() -> Column:
