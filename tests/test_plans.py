@@ -9,6 +9,7 @@ import os
 from wayfare.config import DEFAULT_CONFIG
 from wayfare.jobs import segmentation as jobs
 from wayfare.plans import cohort
+from wayfare.plans.sessions import session_features
 from wayfare.plans.users import user_metrics, user_trip_groups
 from wayfare.sources.tables import read_travel_tables
 
@@ -62,3 +63,14 @@ def test_only_trips_of_the_cohort_meet_the_trip_table(spark, data_dir):
     trips = spark.read.parquet(folder)
     assert trips.count() > 0
     assert trips.join(metrics, "user_id", "left_anti").count() == 0
+
+
+def test_features_of_stored_sessions_search_for_no_copies(spark, data_dir):
+    tables = read_travel_tables(spark, os.path.join(data_dir, "sf0.001"))
+
+    def finds_copies(**given) -> bool:
+        plan = plan_of(session_features(tables, DEFAULT_CONFIG, **given))
+        return any(line.startswith("Keys") and "session_id" in line for line in plan.splitlines())
+
+    assert finds_copies()
+    assert not finds_copies(repeated=False)

@@ -24,6 +24,11 @@ def session_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.SESSIONS, "session_id", F.date_format("session_start", "yyyy-MM"))
 
 
+def each_once(stored: DataFrame) -> DataFrame:
+    """Stored sessions without copies: only rows that have no id to be merged by can be repeated."""
+    return stored.where(F.col("session_id").isNotNull()).unionByName(stored.where(F.col("session_id").isNull()).distinct())
+
+
 def conflicting_copies(tables: dict[str, DataFrame]) -> DataFrame:
     """(tbl, session_id, versions, differing_columns): sessions whose rows in one table are not all alike.
 

@@ -92,16 +92,18 @@ def with_trip_cancelled(sessions: DataFrame, null_flag: DataFrame) -> DataFrame:
     )
 
 
-def enriched_cohort_sessions(tables: TravelTables, config: SegmentationConfig) -> DataFrame:
+def enriched_cohort_sessions(tables: TravelTables, config: SegmentationConfig, repeated: bool = True) -> DataFrame:
     """Cohort sessions joined to their user and trip, with the session columns that features need.
 
     The session rows shuffle twice: once on ``user_id`` for the cohort and the user's attributes
     (merged into one keyed table), once on ``trip_id`` for the flight, stay and cancellation
     (merged likewise). Heavy users and trips take the broadcast side of ``lookup_join``.
+    Without ``repeated`` rows, as in a stored table, no task has to hold whole sessions to find copies.
     """
-    narrow = cohort_plan.distinct_sessions_since(tables.sessions.select(*COHORT_INPUT_COLUMNS), config)
+    sessions_since = cohort_plan.distinct_sessions_since if repeated else cohort_plan.sessions_since
+    narrow = sessions_since(tables.sessions.select(*COHORT_INPUT_COLUMNS), config)
     active, cancelled, hot_trips, null_flag = cohort_trip_facts(narrow, config)
-    since = cohort_plan.distinct_sessions_since(tables.sessions.select(*FEATURE_INPUT_COLUMNS), config)
+    since = sessions_since(tables.sessions.select(*FEATURE_INPUT_COLUMNS), config)
     people = active.join(tables.users.select("user_id", *USER_FEATURES), "user_id", "left")
     cohort_rows = lookup_join(
         since,
@@ -124,9 +126,9 @@ def enriched_cohort_sessions(tables: TravelTables, config: SegmentationConfig) -
     return with_trip_cancelled(with_trips, null_flag)
 
 
-def session_features(tables: TravelTables, config: SegmentationConfig) -> DataFrame:
-    """Every cohort session with the per-session features the segmentation uses."""
-    e = enriched_cohort_sessions(tables, config)
+def session_features(tables: TravelTables, config: SegmentationConfig, repeated: bool = True) -> DataFrame:
+    """Every cohort session with the per-session features the segmentation uses; ``repeated``: whether rows may be."""
+    e = enriched_cohort_sessions(tables, config, repeated)
     return e.select(
         "session_id",
         "user_id",

@@ -30,7 +30,7 @@ from wayfare.functions.columns import ntz
 from wayfare.plans import report
 from wayfare.plans import sessions as session_plan
 from wayfare.plans.cohort import active_users, sessions_since
-from wayfare.plans.deliveries import session_store
+from wayfare.plans.deliveries import each_once, session_store
 from wayfare.plans.users import GROUP_INPUT_COLUMNS, user_trip_groups
 from wayfare.sources import schemas
 from wayfare.sources.keyed import KeyedTable
@@ -145,7 +145,7 @@ def run_session_features_stream(
         stored, features = session_store(spark, os.path.join(checkpoint, "sessions")), feature_store(spark, output)
         batch = write_table(distinct_sessions(sessions_since(batch, config)).where(F.col("user_id").isNotNull()), "arrived-sessions")
         stored.merge(batch)
-        sessions = stored.read()
+        sessions = each_once(stored.read())
         # rows that may change, and all users whose place in the cohort decides about their trips
         changing = _with_shared_trips(sessions, batch.select("user_id").distinct())
         deciding = _with_shared_trips(sessions, changing)
@@ -155,7 +155,7 @@ def run_session_features_stream(
             sessions = sessions.join(deciding.union(cancelling).distinct(), "user_id", "left_semi")
         else:
             changing = sessions.select("user_id").distinct()
-        found = session_plan.session_features(TravelTables(users, sessions, flights, hotels), config)
+        found = session_plan.session_features(TravelTables(users, sessions, flights, hotels), config, repeated=False)
         features.merge(found.join(changing, "user_id", "left_semi").select(*SESSION_FEATURES.names))
 
     _run(session_stream(spark, source, max_files_per_trigger), "append", os.path.join(checkpoint, "progress"), write_batch)
