@@ -13,6 +13,7 @@ from travel_fixtures import session, table, write_tables
 
 from wayfare.jobs import customers as jobs
 from wayfare.plans import deliveries
+from wayfare.sources import keyed
 
 DAY = dt.datetime(2023, 6, 10, 9)
 
@@ -100,3 +101,15 @@ def test_conflicting_copies(spark, scratch, caplog):
     found = sorted(tuple(r) for r in jobs.conflicting_session_copies(spark, folder).collect())
     assert found == [("session_deliveries", "s0", 2, ["trip_id", "page_clicks"]), ("session_deliveries", "s1", 3, ["page_clicks"])]
     assert "sessions: 0 sessions" in caplog.text and "session_deliveries: 2 sessions" in caplog.text
+
+
+def test_a_new_table_is_written_without_a_copy(spark, scratch, rows, monkeypatch):
+    copies = []
+    monkeypatch.setattr(keyed, "write_table", lambda df, name: copies.append(name) or df)
+    store = deliveries.session_store(spark, f"{scratch}/store")
+    assert store.merge(table(spark, "sessions", [])) == []
+    assert store.merge(table(spark, "sessions", rows)) == ["2023-01", "2023-02", "2023-06", "2023-07", "none"]
+    assert copies == []
+    assert values(store.read()) == values(table(spark, "sessions", rows))
+    store.merge(table(spark, "sessions", rows[:1]))
+    assert copies

@@ -20,15 +20,23 @@ CONFIG = DEFAULT_CONFIG
 log = logging.getLogger(__name__)
 
 
+def stored_sessions(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
+    """The sessions in the stored table at ``store`` as it stands; a new table starts from ``sessions``."""
+    table = deliveries.session_store(spark, store)
+    if not table.versions():
+        table.merge(distinct_sessions(read_table(spark, base_dir, "sessions")))
+    return table.read()
+
+
 def merge_session_deliveries(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """The sessions with new ones added and corrections applied from the delivery log, as a stored table.
 
     ``store``: folder of a table from an earlier run, which the log is merged into; without one, a new
     table starts from ``sessions``. Only the months that change are rewritten.
     """
-    table = deliveries.session_store(spark, store or new_table_path(spark, "current-sessions"))
-    if not table.versions():
-        table.merge(distinct_sessions(read_table(spark, base_dir, "sessions")))
+    store = store or new_table_path(spark, "current-sessions")
+    stored_sessions(spark, base_dir, store)
+    table = deliveries.session_store(spark, store)
     changed = table.merge(deliveries.latest_versions(read_table(spark, base_dir, "session_deliveries")))
     log.info("months rewritten: %s", ", ".join(changed) or "none")
     return table.read()

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from wayfare.config import DEFAULT_CONFIG
 from wayfare.functions.columns import exact_sum_double, ntz
-from wayfare.jobs.customers import merge_session_deliveries
+from wayfare.jobs.customers import merge_session_deliveries, stored_sessions
 from wayfare.plans import bundles, clusters, ledger, report, scoring
-from wayfare.sources.sinks import write_table
+from wayfare.plans.cohort import sessions_since
+from wayfare.plans.deliveries import each_once
+from wayfare.plans.users import user_trip_groups
+from wayfare.sources.sinks import new_table_path, write_table
 from wayfare.sources.tables import TravelTables, read_travel_tables
 
 CONFIG = DEFAULT_CONFIG
@@ -85,10 +88,15 @@ def segment_migration(
 
 def perk_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers whose segment changes once the delivered sessions are merged, with the old and new perk, written as a table."""
-    tables = read_travel_tables(spark, base_dir)
-    merged = tables._replace(sessions=merge_session_deliveries(spark, base_dir))
-    old = _labels(tables).select("user_id", F.col("segment").alias("old_segment"))
-    new = _labels(merged).select("user_id", F.col("segment").alias("new_segment"))
+    tables, store = read_travel_tables(spark, base_dir), new_table_path(spark, "current-sessions")
+
+    def labels(stored: DataFrame, name: str) -> DataFrame:
+        # the table holds each session once, so whole sessions needn't be shuffled again to find copies
+        groups = write_table(user_trip_groups(sessions_since(each_once(stored), CONFIG)), "user_trip_groups")
+        return report.segment_users(tables, CONFIG, groups=groups).labelled.select("user_id", F.col("segment").alias(name))
+
+    old = labels(stored_sessions(spark, base_dir, store), "old_segment")
+    new = labels(merge_session_deliveries(spark, base_dir, store), "new_segment")
     changed = old.join(new, "user_id", "full").where(~F.col("old_segment").eqNullSafe(F.col("new_segment")))
     perks = (scoring.perk_of(F.col(f"{side}_segment")).alias(f"{side}_action") for side in ("old", "new"))
     return write_table(changed.select("user_id", "old_segment", "new_segment", *perks), "perk-updates")

@@ -64,10 +64,13 @@ class KeyedTable:
         searched for their keys only.
         """
         columns, versions = self.schema.names, self.versions()
-        newest = write_table(newest.select(*columns, self.part.alias("part")), "newest-rows")
+        newest = newest.select(*columns, self.part.alias("part"))
+        if not versions:
+            return self._write(newest, set(), versions)
+        newest = write_table(newest, "newest-rows")
         changed, touched = newest, set()
         home = {r["part"] for r in newest.select("part").distinct().collect()}
-        if versions and home:
+        if home:
             stored = self._rows(versions)
             moved = stored.where(~F.col("part").isin(list(home))).select(self.key, "part").join(newest.select(self.key), self.key, "left_semi")
             touched = {r["part"] for r in moved.select("part").distinct().collect()}
@@ -81,11 +84,16 @@ class KeyedTable:
             self._write(kept.unionByName(changed.select(*columns, "part")), touched, versions)
         return sorted(touched)
 
-    def _write(self, rows: DataFrame, parts: set[str], versions: dict[str, str]) -> None:
+    def _write(self, rows: DataFrame, parts: set[str], versions: dict[str, str]) -> list[str]:
+        """Write ``rows`` as the next version of ``parts``, which may be left empty, and of all parts that have rows; return them."""
         number = max((int(v.split("-")[0]) for v in versions.values()), default=0) + 1
         version = f"{number:09d}-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names, F.lit(version).alias("version"), "part")
         # rows of a part lie together, and AQE splits the large parts over tasks
         rows.hint("rebalance", "part").write.mode("append").partitionBy("version", "part").parquet(f"{self.path}/rows")
-        listed = self.spark.createDataFrame([(version, part) for part in sorted(parts)], _LISTED)
-        listed.coalesce(1).write.mode("append").parquet(f"{self.path}/parts")
+        written = self.spark.read.schema(_LISTED).parquet(f"{self.path}/rows").where(F.col("version") == version)
+        found = sorted(parts | {r["part"] for r in written.select("part").distinct().collect()})
+        if found:
+            listed = self.spark.createDataFrame([(version, part) for part in found], _LISTED)
+            listed.coalesce(1).write.mode("append").parquet(f"{self.path}/parts")
+        return found
