@@ -62,3 +62,20 @@ def test_sketches_never_tell_more_than_the_difference():
 
 def test_no_documents(spark):
     assert shingles.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_meet_on_one_of_the_shingles_they_share(spark, monkeypatch):
+    draw, rows, written = random.Random(10), [], {}
+    for i in range(12):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(400)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:-1], "other"]))]
+
+    def counted(df, name, write=shingles.write_table):
+        table = write(df, name)
+        written.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(shingles, "write_table", counted)
+    found = shingles.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component for r in found.collect()} == {i: i - i % 2 for i in range(24)}
+    assert written["open-shingles"][0] == 24

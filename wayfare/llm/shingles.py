@@ -6,8 +6,8 @@ each. Documents meet on those shingles only. Sizes and positions rule out most p
 both sets by ranges of hashes bound how far they differ, and what is left is compared in full, once per pair.
 Before whole texts move to be compared, sketches that grow with the sets rule out nearly all others.
 
-Groups of near copies are joined without listing their pairs: each document is first compared with one
-leader that it meets, and later only with documents that aren't yet in its group. Equal texts count as one.
+Groups of near copies are joined without listing their pairs: each document is first compared with a few
+leaders that it meets, and later only with documents that aren't yet in its group. Equal texts count as one.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ SENT_ROWS = 2_000_000
 RANGES = 64
 #: Numbers of 64 bits that tell how far two sets differ at least.
 BITS = 8
+#: Texts of each shingle that others are compared with in one turn, after the first.
+LEADERS = 8
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -188,11 +190,18 @@ def _beside(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame
     return first.join(second, ["a", "b"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, bits: DataFrame) -> DataFrame:
-    """The written pairs (a, b) of nodes that are linked. Texts are moved only for pairs that their bits and sketches don't tell apart."""
+def _alike(pairs: DataFrame, bits: DataFrame) -> DataFrame:
+    """The written pairs (a, b) of nodes that neither their bits nor their sketches tell apart."""
     pairs = _beside(pairs, bits, ["size", *(f"bits{i}" for i in range(BITS))]).where(_similar_bits()).select("a", "b")
     pairs = _beside(write_table(pairs, "similar-bits"), bits, ["size", "sketch"]).mapInArrow(_close, "a long, b long")
-    joined = _beside(write_table(pairs, "compared-documents"), texts, ["text"])
+    return write_table(pairs, "compared-documents")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The written pairs (a, b) whose sets are similar enough. Only texts that pairs name are moved, equal ones once."""
+    named = write_table(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared-nodes")
+    texts = texts.join(sent(named, SENT_ROWS), "node", "left_semi").dropDuplicates(["node"])
+    joined = _beside(pairs, write_table(texts, "compared-texts"), ["text"])
     return write_table(joined.mapInArrow(_compared, "a long, b long"), "document-links")
 
 
@@ -205,28 +214,29 @@ def _similar_bits() -> Column:
 def linked_texts(texts: DataFrame) -> DataFrame:
     """(node, component) of every text (node, text) that is similar to another; components are named by a node.
 
-    Every turn compares texts with leaders of the shingles they share, as long as that joins many of
-    them. Then all pairs that share a shingle and aren't in one group are compared.
+    Every turn compares texts with leaders of the shingles they share, as long as a tenth of the texts
+    compared are linked. Then all pairs that share a shingle and aren't in one group are compared.
     """
     postings = texts.mapInArrow(_prefixes(commonness(texts)), "shingle long, node long, size int, position int")
     met = Window.partitionBy("shingle")
     postings = postings.withColumn("least", F.min("node").over(met)).withColumn("most", F.max("node").over(met))
     # most shingles are in one text only
     postings = write_table(postings.where("least <> most").drop("least", "most").distinct(), "shared-shingles")
-    # the texts that share any, once each
+    postings = write_table(_one_of_each_set(postings), "telling-shingles")
     asked = sent(write_table(postings.select("node").distinct(), "open-documents"), SENT_ROWS)
-    texts = write_table(texts.join(asked, "node", "left_semi").dropDuplicates(["node"]), "open-texts")
     columns = [f"bits{i}" for i in range(BITS)]
-    bits = write_table(texts.mapInArrow(_bits, f"node long, size int, sketch binary, {', '.join(f'{c} long' for c in columns)}"), "document-bits")
-    links = bits.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b"))
+    bits = texts.join(asked, "node", "left_semi").mapInArrow(_bits, f"node long, size int, sketch binary, {', '.join(f'{c} long' for c in columns)}")
+    bits = write_table(bits.dropDuplicates(["node"]), "document-bits")
+    groups = bits.limit(0).select(F.col("node").alias("id"), F.col("node").alias("component"))
     turn, joining = 0, True
     while joining:
-        pairs = _with_leaders(_unresolved(postings, links), turn)
-        found = _verified(pairs, texts, bits)
-        links = write_table(links.union(found), "document-links")
-        turn, joining = turn + 1, found.count() * 20 > pairs.count()
-    rest = _unresolved(postings, links).join(bits.drop("size", "sketch"), "node")
-    return components(links.union(_verified(_across(rest), texts, bits))).withColumnRenamed("id", "node")
+        pairs = _alike(_with_leaders(_unresolved(postings, groups), turn), bits)
+        found = _linked(pairs, texts)
+        # a group's links are as many as its texts from now on
+        groups = write_table(components(groups.toDF("a", "b").union(found)), "document-groups")
+        turn, joining = turn + 1, found.count() * 10 > pairs.count()
+    rest = _unresolved(postings, groups).join(bits.drop("size", "sketch"), "node")
+    return components(groups.toDF("a", "b").union(_linked(_alike(_across(rest), bits), texts))).withColumnRenamed("id", "node")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -254,20 +264,30 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-def _unresolved(postings: DataFrame, links: DataFrame) -> DataFrame:
+def _one_of_each_set(postings: DataFrame) -> DataFrame:
+    """Postings of one shingle for each different set of texts. Copies share long runs of shingles, which all lead to the same pairs."""
+    sets = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.max("node").alias("most"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    return postings.join(sets.groupBy("n", "least", "most", "all").agg(F.min("shingle").alias("shingle")), "shingle", "left_semi")
+
+
+def _unresolved(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """Postings of the shingles whose texts aren't all in one group yet, with their groups."""
-    groups = components(links).withColumnRenamed("id", "node")
-    known = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = postings.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = known.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("shingle")
     return write_table(known.join(several, "shingle"), "open-shingles")
 
 
 def _with_leaders(postings: DataFrame, turn: int) -> DataFrame:
-    """Each text with the leaders of its shingles, where they aren't in one group yet; leaders change every turn."""
-    row = F.struct(F.xxhash64(F.lit(turn), "node").alias("draw"), "node", "size", "position", "component")
-    leaders = postings.groupBy("shingle").agg(F.min(row).alias("leader"))
-    leaders = leaders.select("shingle", *(F.col(f"leader.{c}").alias(f"other_{c}") for c in ("node", "size", "position", "component")))
-    return _pairs(postings.join(leaders, "shingle"))
+    """Each text with the leaders of its shingles, where they aren't in one group yet; leaders change every turn.
+
+    One leader finds most copies of a text. After that several are drawn, as texts that are still apart
+    may be linked with some texts of their group only.
+    """
+    columns = ("node", "size", "position", "component")
+    drawn = (F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(i), "node").alias("draw"), *columns)) for i in range(LEADERS if turn else 1))
+    leaders = postings.groupBy("shingle").agg(F.array(*drawn).alias("leaders"))
+    leaders = leaders.select("shingle", F.explode(F.array_distinct(F.transform("leaders", lambda x: x.dropFields("draw")))).alias("leader"))
+    return _pairs(postings.join(leaders.select("shingle", *(F.col(f"leader.{c}").alias(f"other_{c}") for c in columns)), "shingle"))
 
 
 def _across(postings: DataFrame) -> DataFrame:
