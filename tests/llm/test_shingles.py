@@ -60,6 +60,39 @@ def test_sketches_never_tell_more_than_the_difference():
         assert shingles.least_difference(shingles.sketch(a), shingles.sketch(a[::-1])) == 0
 
 
+def test_long_texts_that_share_passages_are_told_apart_before_they_are_paired(spark, monkeypatch):
+    draw, written = random.Random(12), {}
+    # made up for the test: long texts of passages that each stand in three of them, and a near copy of one
+    passages = [" ".join(f"w{draw.randrange(10**9)}" for _ in range(40)) for _ in range(320)] * 3
+    draw.shuffle(passages)
+    texts = [" ".join(passages[32 * i : 32 * i + 32]) for i in range(30)]
+    texts.append(texts[20].rsplit(" ", 100)[0])
+
+    def counted(df, name, write=shingles.write_table):
+        table = write(df, name)
+        written.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(shingles, "write_table", counted)
+    found = shingles.similar_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    assert {r.doc_id: r.component for r in found.collect()} == {i: 20 if i == 30 else i for i in range(31)}
+    assert written["document-pairs"][-1] <= 1
+
+
+def test_sketches_of_any_length_are_compared_alike(spark):
+    draw = np.random.default_rng(11)
+    rows = []
+    for n, m in ((40, 50), (300, 390), (1000, 1030), (9000, 9000), (8000, 10000)):
+        a, b = (shingles.sketch(draw.integers(0, 2**64, k, dtype=np.uint64)) for k in (n, m))
+        both = [shingles.carried(x) for x in (a, b)]
+        told = shingles.least_difference(*(x.tobytes() for x in both))
+        # at a limit of a seventh of both sizes: just within it and just beyond
+        rows += [(*(x.tolist() for x in both), 7 * told, 0, True), (*(x.tolist() for x in both), 7 * told - 1, 0, False)]
+        rows += [(r[1], r[0], *r[2:]) for r in rows[-2:]]
+    table = spark.createDataFrame(rows, "carried array<long>, other_carried array<long>, size int, other_size int, expected boolean")
+    assert table.where(shingles._similar_sketches() != table["expected"]).count() == 0
+
+
 def test_no_documents(spark):
     assert shingles.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -37,6 +37,10 @@ SENT_ROWS = 2_000_000
 RANGES = 64
 #: Numbers of 64 bits that tell how far two sets differ at least.
 BITS = 8
+#: Numbers of 64 bits, at most, of the sketch that a text takes along where all pairs are sought.
+CARRIED = 64
+#: Shingles, at most, that a text takes along there, so that a pair is found on one of those it shares.
+NAMED = 32
 #: Texts of each shingle that others are compared with in one turn, after the first.
 LEADERS = 8
 
@@ -135,6 +139,12 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0) ^ a).sum())
 
 
+def carried(sketch: bytes) -> np.ndarray:
+    """A sketch as numbers of 64 bits; one that is too long to take along is folded."""
+    longs = np.frombuffer(sketch, np.int64)
+    return np.bitwise_xor.reduce(longs.reshape(-1, min(CARRIED, len(longs))), axis=0)
+
+
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of texts that their sketches don't tell apart."""
     for batch in batches:
@@ -158,8 +168,9 @@ def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = np.packbits(odd, axis=1).view(np.int64)
             sizes = pa.array(np.diff(bounds).astype(np.int32))
             sketches = pa.array([sketch(hashes[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
-            columns = ["node", "size", "sketch", *(f"bits{i}" for i in range(BITS))]
-            yield pa.record_batch([part.column("node"), sizes, sketches, *(pa.array(c) for c in bits.T.copy())], columns)
+            longs = pa.array([carried(s.as_buffer()) for s in sketches], pa.list_(pa.int64()))
+            columns = ["node", "size", "sketch", "carried", *(f"bits{i}" for i in range(BITS))]
+            yield pa.record_batch([part.column("node"), sizes, sketches, longs, *(pa.array(c) for c in bits.T.copy())], columns)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +222,19 @@ def _similar_bits() -> Column:
     return differ * (100 + LINKED) <= (F.col("size") + F.col("other_size")) * (100 - LINKED)
 
 
+def _similar_sketches() -> Column:
+    """The same by the sketches taken along, which grow with the sets, so that long texts are told apart too.
+
+    Sets of similar sizes have sketches of one length, or one of twice the other's, which is folded.
+    """
+    a, b = F.col("carried"), F.col("other_carried")
+    xor = lambda x, y: F.zip_with(x, y, lambda i, j: i.bitwiseXOR(j))
+    folded = lambda long, n: xor(F.slice(long, F.lit(1), n), F.slice(long, n + 1, n))
+    places = F.when(F.size(a) == F.size(b), xor(a, b)).when(F.size(a) < F.size(b), xor(a, folded(b, F.size(a)))).otherwise(xor(b, folded(a, F.size(b))))
+    differ = F.aggregate(places, F.lit(0), lambda total, x: total + F.bit_count(x))
+    return differ * (100 + LINKED) <= (F.col("size") + F.col("other_size")) * (100 - LINKED)
+
+
 def linked_texts(texts: DataFrame) -> DataFrame:
     """(node, component) of every text (node, text) that is similar to another; components are named by a node.
 
@@ -225,7 +249,7 @@ def linked_texts(texts: DataFrame) -> DataFrame:
     postings = write_table(_one_of_each_set(postings), "telling-shingles")
     asked = sent(write_table(postings.select("node").distinct(), "open-documents"), SENT_ROWS)
     columns = [f"bits{i}" for i in range(BITS)]
-    bits = texts.join(asked, "node", "left_semi").mapInArrow(_bits, f"node long, size int, sketch binary, {', '.join(f'{c} long' for c in columns)}")
+    bits = texts.join(asked, "node", "left_semi").mapInArrow(_bits, f"node long, size int, sketch binary, carried array<long>, {', '.join(f'{c} long' for c in columns)}")
     bits = write_table(bits.dropDuplicates(["node"]), "document-bits")
     groups = bits.limit(0).select(F.col("node").alias("id"), F.col("node").alias("component"))
     turn, joining = 0, True
@@ -291,11 +315,19 @@ def _with_leaders(postings: DataFrame, turn: int) -> DataFrame:
 
 
 def _across(postings: DataFrame) -> DataFrame:
-    """All pairs that share a shingle and aren't in one group, unless their bits tell them apart."""
+    """All pairs that share a shingle and aren't in one group, unless their bits or sketches tell them apart.
+
+    A pair is made once, on the least shingle that both texts name, or on each that they share if they name none in common.
+    """
+    named = postings.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("shingle")), 1, NAMED).alias("named"))
+    postings = postings.join(named, "node")
     other = postings.select("shingle", *(F.col(c).alias(f"other_{c}") for c in postings.columns if c != "shingle"))
-    return _pairs(postings.join(other, "shingle").where("node < other_node").where(_similar_bits()))
+    first = F.array_min(F.array_intersect("named", "other_named"))
+    met = postings.join(other, "shingle").where("node < other_node").where(_similar_bits())
+    return _pairs(met, _similar_sketches() & (F.coalesce(first, "shingle") == F.col("shingle")))
 
 
-def _pairs(met: DataFrame) -> DataFrame:
+def _pairs(met: DataFrame, similar: Column | None = None) -> DataFrame:
     apart = met.where("component <> other_component").where(_may_link("", "other_"))
+    apart = apart if similar is None else apart.where(similar)
     return write_table(apart.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct(), "document-pairs")
