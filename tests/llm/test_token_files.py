@@ -37,6 +37,19 @@ def test_pieces_encode_as_whole_texts(name):
         assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_worker_keeps_few_pieces_between_tasks(definition, monkeypatch):
+    monkeypatch.setattr(token_files.Encoder, "KEPT", 50)
+    plain, encoder = Tokenizer.from_str(definition), token_files.Encoder(definition)
+    texts = [" ".join(f"the word{i * k}" for i in range(40)) for k in range(1, 9)]
+    expected = [i for text in texts for i in plain.encode(text, add_special_tokens=False).ids]
+    for _ in range(3):
+        assert encoder.encode(texts)[0].tolist() == expected
+        assert len(encoder.known) > 50
+        encoder.forget_rare()
+        assert len(encoder.known) == len(encoder.ends) - 1 == 50
+        assert len(encoder.flat) == encoder.ends[-1]
+
+
 def test_files_hold_every_text_in_order(spark, scratch, definition):
     rows = [(5, "five of them", "x"), (None, "no id", "x"), (2, None, None), (2, "two", "x"), (2, "two", "x"), (9, "", "x"), (-1, "w " * 40_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")

@@ -47,10 +47,15 @@ def windows_of(items: DataFrame, size: int = WINDOW, id_col: str = "item_id", te
     return rows.groupBy("words").agg(F.collect_set("item").alias("items")).select(F.xxhash64(F.array_join("words", " ")).alias("window"), "items", "words")
 
 
+def _text_key(text: Column) -> Column:
+    """A text's digest in 16 bytes; every posting and candidate carries one."""
+    return F.unhex(F.md5(text.cast("string").cast("binary")))
+
+
 def _tokens(docs: DataFrame, text_col: str) -> DataFrame:
     """(text_key, position, word) of every word of every text."""
     text = F.col(text_col).cast("string")
-    rows = docs.where(text.isNotNull()).select(F.md5(text.cast("binary")).alias("text_key"), split_words(text).alias("words"))
+    rows = docs.where(text.isNotNull()).select(_text_key(text).alias("text_key"), split_words(text).alias("words"))
     return rows.select("text_key", F.posexplode("words").alias("position", "word")).withColumn("word", lower_ascii(F.col("word")))
 
 
@@ -106,7 +111,7 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW, text_co
     starts_found = found.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0)).alias("n")).first()["n"]
     found = F.broadcast(found) if starts_found <= SENT_ROWS else found
     kept = docs.drop("n_words", "n_hit", "items", "text_key", "starts")
-    joined = kept.withColumn("text_key", F.md5(F.col(text_col).cast("string").cast("binary"))).join(found, "text_key", "left")
+    joined = kept.withColumn("text_key", _text_key(F.col(text_col))).join(found, "text_key", "left")
 
     def same(words: Column, at: Column) -> Column:
         passage = F.slice(words, at.start + 1, at.length)

@@ -18,6 +18,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,8 @@ class Encoder:
     texts are cut there and each different piece is encoded once. Other vocabularies get whole texts.
     """
 
-    REMEMBERED = 1_000_000
+    #: Different pieces that are remembered at most, and how many of them stay when there are more or a task ends.
+    REMEMBERED, KEPT = 1_000_000, 1 << 18
     #: Marks that end many words; a word's letters and such marks are never joined.
     MARKS = ".,;:!?%&*$|"
     _LETTERS = _byte_letters()
@@ -114,12 +116,18 @@ class Encoder:
             and (rules.get("model") or {}).get("type") == "BPE"
             and not any(" " in t["content"] or t["content"].isalpha() or t["lstrip"] or t["rstrip"] for t in rules.get("added_tokens", ()))
         )
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = _Pieces()
         self.flat, self.ends = array("I"), array("q", [0])
 
+    def forget_rare(self) -> None:
+        """Keep only the pieces met first, which frequent ones are among: a worker outlives its tasks, with all that it holds."""
+        if len(self.known) > self.KEPT:
+            known = _Pieces()
+            known.update(islice(self.known.items(), self.KEPT))
+            self.known = known
+            del self.ends[self.KEPT + 1 :]
+            del self.flat[self.ends[-1] :]
+
     def _pieces(self, text: str) -> list[str | tuple[str]]:
         if not self.cuts:
             return [(text,)]
@@ -156,7 +164,7 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each)."""
         if len(self.known) > self.REMEMBERED:
-            self._forget()
+            self.forget_rare()
         pieces: list[str | tuple[str]] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
@@ -167,10 +175,12 @@ class Encoder:
         at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
         self._learn(self.known.new)
         self.known.new.clear()
-        ends, flat = np.array(self.ends), np.array(self.flat, np.uint32)
-        sizes = (ends[1:] - ends[:-1])[at] if len(at) else np.zeros(0, np.int64)
+        if not len(at):
+            return np.zeros(0, np.uint32), counts
+        ends, flat = np.frombuffer(self.ends, np.int64), np.frombuffer(self.flat, np.uint32)
+        sizes = ends[at + 1] - ends[at]
         done = np.cumsum(sizes)
-        ids = flat[np.arange(int(sizes.sum())) + np.repeat(ends[at] - done + sizes, sizes)]
+        ids = flat[np.arange(int(sizes.sum())) + np.repeat(ends[at + 1] - done, sizes)]
         total = np.append(0, done)[np.append(0, np.cumsum(counts))]
         return ids, np.diff(total)
 
@@ -199,7 +209,9 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
         encoder, part, first = _encoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text", BLOCK_BYTES):
-                ids, lengths = encoder.encode(rows.column("text").to_pylist())
+                # a few texts at a time, so that the pieces of a whole block never exist at once
+                encoded = [encoder.encode(few.column("text").to_pylist()) for few in slices(rows, "text")]
+                ids, lengths = map(np.concatenate, zip(*encoded, strict=True))
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 used, controls, data = pack(ids)
                 keys = rows.column("id")
@@ -214,6 +226,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
                     ["part", "first", "ids", "lengths", "used", "controls", "data"],
                 )
                 first += len(ids)
+        encoder.forget_rare()
 
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("tie", F.xxhash64("text"))
     id_type = given.schema["id"].dataType.simpleString()
